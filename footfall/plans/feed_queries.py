@@ -18,11 +18,12 @@ from footfall.operators import quality as Q
 from footfall.operators import routing as R
 from footfall.operators import validate as V
 from footfall.operators.report import format_report as add_report_line
+from footfall.plans import invocations as I
 from footfall.plans.region_report import run_on_lines
 from footfall.plans.validation import read_clean, write_validated
 from footfall.session import scratch_path
 from footfall.sinks.report_writer import write_table
-from footfall.sources.feed import feed_lines
+from footfall.sources.feed import feed_lines, read_table
 from footfall.sources.report_files import read_report, read_report_rows
 
 
@@ -232,7 +233,35 @@ def region_report_two_routes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_report_rows(spark, out)
 
 
+def _invocation_tables(spark: SparkSession, tables_dir: str):
+    return (
+        read_table(spark, tables_dir, "job_invocations"),
+        read_table(spark, tables_dir, "feed_files"),
+        read_table(spark, tables_dir, "store_feed"),
+    )
+
+
+def check_invocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether each recorded job start may run, decided before anything is deleted."""
+    invocations, files, _ = _invocation_tables(spark, tables_dir)
+    return I.check_invocations(invocations, files)
+
+
+def invocation_counters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Processed and skipped counters of every accepted job start."""
+    return I.invocation_counters(*_invocation_tables(spark, tables_dir))
+
+
+def daily_region_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Replay every accepted job start, writing its report; return all starts' rows."""
+    out = scratch_path(spark, "daily-reports")
+    return I.write_invocation_outputs(spark, *_invocation_tables(spark, tables_dir), output_root=out)
+
+
 __all__ = [
+    "check_invocations",
+    "daily_region_reports",
+    "invocation_counters",
     "average_visitors",
     "classify_lines",
     "drop_blank_lines",

@@ -19,8 +19,16 @@ BYTE_ORDER_MARK = "﻿"
 
 
 def control_trim(col: Column) -> Column:
-    """Strip leading and trailing characters U+0000..U+0020 from ``col``."""
-    return F.btrim(col, F.lit(TRIM_CHARS))
+    """Strip leading and trailing characters U+0000..U+0020 from ``col``.
+
+    Most text has nothing to strip, so the trim only runs when the first or
+    last character is at most U+0020: one-character substrings compared by
+    their UTF-8 bytes, where every other character sorts above ' ' (and the
+    empty string below it).
+    """
+    space = F.lit(" ")
+    padded = (F.substring(col, 1, 1) <= space) | (F.substring(col, -1, 1) <= space)
+    return F.when(padded, F.btrim(col, F.lit(TRIM_CHARS))).otherwise(col)
 
 
 def strip_byte_order_mark(col: Column) -> Column:

@@ -60,6 +60,7 @@ HEADER_PREFIX = "store_id"
 MIN_FIELDS = 5
 
 _FIELDS = "__fields"
+_PARSED_COLUMNS = ("field_count", "store_id", "region", "visitors_raw", "__parsed")
 
 
 def trim_lines(lines: DataFrame, value_col: str = "value") -> DataFrame:
@@ -70,18 +71,29 @@ def trim_lines(lines: DataFrame, value_col: str = "value") -> DataFrame:
 def _with_fields(trimmed: DataFrame) -> DataFrame:
     """Split ``line`` at every comma once and derive the first three fields.
 
-    ``field_count`` is the number of fields; ``store_id``, ``region`` and
-    ``visitors_raw`` are fields 1-3 trimmed, null when the line is shorter.
+    Adds ``field_count`` (the number of fields), ``store_id``, ``region``,
+    ``visitors_raw`` (fields 1-3 trimmed, null when the line is shorter) and
+    ``__parsed`` (field 3 as a signed 64-bit integer, else null).
+
+    The parsed columns are re-emitted through a one-row ``inline``
+    Generate. Catalyst pushes a filter through a projection by copying the
+    projected expressions into it, so without this a filter on the status
+    would repeat the trim, split and regex work several times per line. A
+    filter on generated columns stays above the Generate, and each line is
+    parsed exactly once in code-generated projections however many filters
+    follow.
     """
     split = trimmed.withColumn(_FIELDS, F.split(F.col("line"), ",", -1))
     fields = F.col(_FIELDS)
-    return split.select(
-        *[c for c in trimmed.columns],
+    parts = split.select(
+        *trimmed.columns,
         F.size(fields).alias("field_count"),
         control_trim(F.get(fields, 0)).alias("store_id"),
         control_trim(F.get(fields, 1)).alias("region"),
         control_trim(F.get(fields, 2)).alias("visitors_raw"),
-    )
+    ).withColumn("__parsed", parse_signed_long(F.col("visitors_raw")))
+    parsed = F.struct(*[F.col(c) for c in _PARSED_COLUMNS])
+    return parts.select(*trimmed.columns, F.inline(F.array(parsed)))
 
 
 def _status(line: Column, field_count: Column, store_id: Column, region: Column, visitors: Column,
@@ -115,7 +127,7 @@ def classify_lines(
     line = F.col("line")
     ignored = (line == "") | line.startswith(header_prefix)
     short = ignored | (F.col("field_count") < min_fields)
-    parsed = parse_signed_long(F.col("visitors_raw"))
+    parsed = F.col("__parsed")
     staged = fielded.select(
         *[c for c in lines.columns if c != "line"],
         line,
@@ -187,9 +199,7 @@ def require_region(fielded: DataFrame) -> DataFrame:
 
 def parse_visitors(fielded: DataFrame) -> DataFrame:
     """Keep lines whose visitors field is a signed 64-bit integer, as ``visitors``."""
-    return fielded.withColumn("visitors", parse_signed_long(F.col("visitors_raw"))).where(
-        F.col("visitors").isNotNull()
-    )
+    return fielded.withColumn("visitors", F.col("__parsed")).where(F.col("visitors").isNotNull())
 
 
 def require_non_negative(parsed: DataFrame) -> DataFrame:

@@ -22,17 +22,15 @@ by many starts is scanned once.
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from footfall.functions.routing import DEFAULT_ROUTES
 from footfall.operators.metrics import summarize_lines, summary_counters, summary_metrics
 from footfall.operators.report import format_report
-from footfall.operators.routing import partition_by_route, route_regions, sort_within_route
+from footfall.operators.routing import route_regions
 from footfall.operators.validate import classify_lines
-from footfall.sinks.report_writer import write_routed_report, write_table
+from footfall.sinks.report_writer import write_table
 from footfall.sources.feed import scan_lines
 
 USAGE = "usage"
@@ -174,10 +172,15 @@ def check_invocations(job_invocations: DataFrame, feed_files: DataFrame) -> Data
     )
 
 
-def invocation_files(job_invocations: DataFrame, feed_files: DataFrame) -> DataFrame:
+def invocation_files(job_invocations: DataFrame, feed_files: DataFrame, checked: DataFrame | None = None) -> DataFrame:
     """``invocation_id, file_id`` for every accepted start and each file it reads:
-    files in its matched folders received at or before its submission."""
-    accepted = check_invocations(job_invocations, feed_files).where(F.col("status") == OK).select("invocation_id")
+    files in its matched folders received at or before its submission.
+
+    ``checked`` is the output of ``check_invocations`` when already at hand.
+    """
+    if checked is None:
+        checked = check_invocations(job_invocations, feed_files)
+    accepted = checked.where(F.col("status") == OK).select("invocation_id")
     matched = folder_matches(job_invocations, feed_files).where(F.col("is_self")).join(
         accepted, on="invocation_id", how="left_semi"
     )
@@ -191,21 +194,27 @@ def invocation_files(job_invocations: DataFrame, feed_files: DataFrame) -> DataF
     )
 
 
-def invocation_summary(job_invocations: DataFrame, feed_files: DataFrame, store_feed: DataFrame) -> DataFrame:
-    """Per accepted start: region totals and line counters of what it read.
+def invocation_summary(
+    job_invocations: DataFrame,
+    feed_files: DataFrame,
+    store_feed: DataFrame,
+    checked: DataFrame | None = None,
+) -> DataFrame:
+    """Per accepted start and file read: region totals and line counters.
 
-    Lines are classified and summarised per file once; the per-file summary
-    is then joined to the starts that read each file and re-aggregated.
+    Lines are classified and summarised per file once (one row per file and
+    region); that small summary is then joined to the starts reading each
+    file. Re-aggregate by ``invocation_id`` with ``summary_metrics`` or
+    ``summary_counters``.
     """
     per_file = summarize_lines(classify_lines(scan_lines(store_feed, feed_files)), "file_id")
-    pairs = invocation_files(job_invocations, feed_files)
+    pairs = invocation_files(job_invocations, feed_files, checked)
     return pairs.join(per_file, on="file_id").drop("file_id")
 
 
-def invocation_counters(job_invocations: DataFrame, feed_files: DataFrame, store_feed: DataFrame) -> DataFrame:
-    """Processed and skipped counters for every accepted start, zeros included."""
-    accepted = check_invocations(job_invocations, feed_files).where(F.col("status") == OK).select("invocation_id")
-    counts = summary_counters(invocation_summary(job_invocations, feed_files, store_feed), "invocation_id")
+def _counters_of(checked: DataFrame, summary: DataFrame) -> DataFrame:
+    accepted = checked.where(F.col("status") == OK).select("invocation_id")
+    counts = summary_counters(summary, "invocation_id")
     return accepted.join(counts, on="invocation_id", how="left").select(
         "invocation_id",
         F.coalesce("records_processed", F.lit(0)).cast("long").alias("records_processed"),
@@ -213,6 +222,17 @@ def invocation_counters(job_invocations: DataFrame, feed_files: DataFrame, store
     )
 
 
+def _reports_of(summary: DataFrame, num_routes: int) -> DataFrame:
+    metrics = summary_metrics(summary, "invocation_id")
+    return route_regions(format_report(metrics), num_routes).select("invocation_id", "route", "region", "value")
+
+
+def invocation_counters(job_invocations: DataFrame, feed_files: DataFrame, store_feed: DataFrame) -> DataFrame:
+    """Processed and skipped counters for every accepted start, zeros included."""
+    checked = check_invocations(job_invocations, feed_files)
+    return _counters_of(checked, invocation_summary(job_invocations, feed_files, store_feed, checked))
+
+
 def daily_region_reports(
     job_invocations: DataFrame,
     feed_files: DataFrame,
@@ -220,19 +240,30 @@ def daily_region_reports(
     num_routes: int = DEFAULT_ROUTES,
 ) -> DataFrame:
     """``invocation_id, route, region, value``: each accepted start's report rows."""
-    metrics = summary_metrics(invocation_summary(job_invocations, feed_files, store_feed), "invocation_id")
-    return route_regions(format_report(metrics), num_routes).select("invocation_id", "route", "region", "value")
+    checked = check_invocations(job_invocations, feed_files)
+    return _reports_of(invocation_summary(job_invocations, feed_files, store_feed, checked), num_routes)
 
 
 def latest_per_output(checked: DataFrame, job_invocations: DataFrame) -> DataFrame:
-    """Accepted starts that are the last to write their output path."""
+    """``invocation_id, output``: for each output path (one trailing '/'
+    removed) the accepted start submitted last, whose report is what stays."""
     accepted = checked.where(F.col("status") == OK).join(
         job_invocations.select("invocation_id", "submitted_at"), on="invocation_id"
     )
-    order = Window.partitionBy(_strip_slash(F.col("output_path"))).orderBy(
-        F.col("submitted_at").desc(), F.col("invocation_id").desc()
-    )
-    return accepted.withColumn("_rank", F.row_number().over(order)).where(F.col("_rank") == 1).drop("_rank")
+    output = _strip_slash(F.col("output_path"))
+    order = Window.partitionBy(output).orderBy(F.col("submitted_at").desc(), F.col("invocation_id").desc())
+    ranked = accepted.withColumn("_rank", F.row_number().over(order))
+    return ranked.where(F.col("_rank") == 1).select("invocation_id", output.alias("output"))
+
+
+def reports_path(output_root: str) -> str:
+    """Where ``write_invocation_outputs`` keeps the reports."""
+    return f"{output_root.rstrip('/')}/reports"
+
+
+def counters_path(output_root: str) -> str:
+    """Where ``write_invocation_outputs`` keeps the per-start counters."""
+    return f"{output_root.rstrip('/')}/counters"
 
 
 def write_invocation_outputs(
@@ -242,32 +273,50 @@ def write_invocation_outputs(
     store_feed: DataFrame,
     output_root: str,
     num_routes: int = DEFAULT_ROUTES,
-    parallel_writes: int = 8,
 ) -> DataFrame:
     """Replay every accepted start and write what it leaves behind.
 
-    Each start's report goes to ``<output_root>/<its output path>``, replacing
-    what was there; when several starts share an output, the last one
-    submitted is what remains. Per-start counters go to
-    ``<output_root>/_counters``. Rejected starts write and delete nothing.
-    All reports are computed in one distributed pass and checkpointed; the
-    per-output writes are small and run a few at a time. Returns the
-    checkpointed report rows of every accepted start.
+    Reports go to ``<output_root>/reports/output=<output path>/route=<n>/``:
+    the output path is a partition value, so each start's output is a folder
+    of its own, one file per route, readable alone by a pruned scan (see
+    ``read_invocation_output``). When several starts share an output path,
+    the report of the last one submitted is what stays, as if they had run
+    in order. Per-start counters go to ``<output_root>/counters``. Rejected
+    starts write nothing. Everything is written in two jobs, whatever the
+    number of starts, and both replace what an earlier replay left.
+
+    The start checks and the per-start summary are checkpointed once and
+    reused by every output. Returns the report rows of every accepted start.
     """
-    reports = daily_region_reports(job_invocations, feed_files, store_feed, num_routes).checkpoint(eager=True)
-    write_table(invocation_counters(job_invocations, feed_files, store_feed), f"{output_root.rstrip('/')}/_counters")
-    checked = check_invocations(job_invocations, feed_files)
-    finals = latest_per_output(checked, job_invocations).select("invocation_id", "output_path").collect()
+    checked = check_invocations(job_invocations, feed_files).checkpoint(eager=True)
+    summary = invocation_summary(job_invocations, feed_files, store_feed, checked).checkpoint(eager=True)
+    reports = _reports_of(summary, num_routes).checkpoint(eager=True)
+    write_table(_counters_of(checked, summary), counters_path(output_root))
+    finals = reports.join(latest_per_output(checked, job_invocations), on="invocation_id")
+    laid_out = (
+        finals.select("output", "route", "region", "value")
+        .repartition("output", "route")
+        .sortWithinPartitions("output", "route", "region")
+    )
+    (
+        laid_out.select("output", "route", "value")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "static")
+        .option("lineSep", "\n")
+        .partitionBy("output", "route")
+        .text(reports_path(output_root))
+    )
+    return reports
 
-    def write_one(row) -> None:
-        rows = reports.where(F.col("invocation_id") == F.lit(row["invocation_id"]))
-        laid_out = sort_within_route(partition_by_route(rows.select("route", "region", "value"), num_routes))
-        target = f"{output_root.rstrip('/')}/{row['output_path'].strip('/')}"
-        write_routed_report(laid_out, target)
 
-    with ThreadPoolExecutor(max_workers=max(1, parallel_writes)) as pool:
-        list(pool.map(write_one, finals))
-    return reports
+def read_invocation_output(spark: SparkSession, output_root: str, output_path: str, route: int | None = None) -> DataFrame:
+    """``route, value`` of the report a replay left at ``output_path``."""
+    schema = "value string, output string, route int"
+    table = spark.read.schema(schema).text(reports_path(output_root))
+    picked = table.where(F.col("output") == F.lit(output_path.rstrip("/")))
+    if route is not None:
+        picked = picked.where(F.col("route") == F.lit(int(route)))
+    return picked.select("route", "value")
 
 
 __all__ = [
@@ -276,5 +325,6 @@ __all__ = [
     "folder_matches",
     "invocation_counters",
     "invocation_files",
+    "read_invocation_output",
     "write_invocation_outputs",
 ]

@@ -26,8 +26,12 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def hidden_file_ids(feed_files: DataFrame) -> DataFrame:
-    """``file_id`` of every delivered file with a hidden name."""
-    return feed_files.where(is_hidden_name(F.col("file_name"))).select("file_id").distinct()
+    """``file_id`` of every delivered file with a hidden name.
+
+    Not deduplicated: repeats do not change an anti join, and skipping the
+    ``distinct`` saves a shuffle.
+    """
+    return feed_files.where(is_hidden_name(F.col("file_name"))).select("file_id")
 
 
 def visible_lines(store_feed: DataFrame, feed_files: DataFrame) -> DataFrame:

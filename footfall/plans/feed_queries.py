@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.functions.routing import DEFAULT_ROUTES
+from footfall.operators import file_views as FV
 from footfall.operators import metrics as M
 from footfall.operators import quality as Q
 from footfall.operators import routing as R
@@ -233,6 +234,18 @@ def region_report_two_routes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_report_rows(spark, out)
 
 
+def daily_region_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Region metrics per business day of the delivering file."""
+    per_file = FV.per_file_summary(_classified(spark, tables_dir))
+    return FV.daily_region_metrics(per_file, read_table(spark, tables_dir, "feed_files"))
+
+
+def redelivery_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines and visitors each redelivered file counts a second time."""
+    per_file = FV.per_file_summary(_classified(spark, tables_dir))
+    return FV.redelivery_audit(per_file, read_table(spark, tables_dir, "feed_files"))
+
+
 def _invocation_tables(spark: SparkSession, tables_dir: str):
     return (
         read_table(spark, tables_dir, "job_invocations"),
@@ -259,6 +272,8 @@ def daily_region_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 __all__ = [
+    "daily_region_metrics",
+    "redelivery_audit",
     "check_invocations",
     "daily_region_reports",
     "invocation_counters",

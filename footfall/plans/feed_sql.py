@@ -179,3 +179,19 @@ SELECT route, CAST(row_number() OVER (PARTITION BY route ORDER BY region) AS INT
 FROM report"""
 
 TWO_ROUTE_REPORT_SQL = CLASSIFIED_LINES_CTE + "SELECT CAST(route % 2 AS INTEGER) AS route, region, value FROM report"
+
+DAILY_REGION_METRICS_SQL = CLASSIFIED_LINES_CTE + """
+SELECT f.business_date, c.region, CAST(SUM(c.v) AS BIGINT) AS total_visitors, COUNT(*) AS store_count,
+       CAST(SUM(c.v) AS DOUBLE) / COUNT(*) AS avg_daily_visitors
+FROM classified c LEFT JOIN feed_files f USING (file_id)
+WHERE c.status = 'valid'
+GROUP BY f.business_date, c.region"""
+
+REDELIVERED_FILE_LINES_SQL = CLASSIFIED_LINES_CTE + """
+SELECT f.file_id, f.redelivery_of,
+       COUNT(c.status) AS lines,
+       COUNT(c.status) FILTER (WHERE c.status = 'valid') AS processed,
+       CAST(coalesce(SUM(c.v) FILTER (WHERE c.status = 'valid'), 0) AS BIGINT) AS total_visitors
+FROM feed_files f LEFT JOIN classified c USING (file_id)
+WHERE f.redelivery_of IS NOT NULL AND NOT regexp_matches(regexp_extract(f.file_name, '[^/]*$'), '^[_.]')
+GROUP BY f.file_id, f.redelivery_of"""

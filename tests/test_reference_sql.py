@@ -45,6 +45,8 @@ CASES = {
     "check_invocations": (fq.check_invocations, inv_sql.INVOCATION_STATUS_SQL),
     "invocation_counters": (fq.invocation_counters, inv_sql.INVOCATION_COUNTERS_SQL),
     "daily_region_reports": (fq.daily_region_reports, inv_sql.INVOCATION_REPORTS_SQL),
+    "daily_region_metrics": (fq.daily_region_metrics, sql.DAILY_REGION_METRICS_SQL),
+    "redelivery_audit": (fq.redelivery_audit, sql.REDELIVERED_FILE_LINES_SQL),
 }
 TABLES = ("store_feed", "feed_files", "job_invocations")
 

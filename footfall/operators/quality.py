@@ -73,3 +73,24 @@ def file_line_accounting(classified: DataFrame) -> DataFrame:
         F.count_if(status.isin(*REJECT_STATUSES)).cast("long").alias("skipped"),
         F.count_if(status.isin(*IGNORED_STATUSES)).cast("long").alias("ignored"),
     )
+
+
+def store_activity(classified: DataFrame) -> DataFrame:
+    """Per store id among valid lines: records, visitors, distinct regions
+    and the first and last arrival of its lines.
+
+    Finds stores that report far more often than others or under several
+    regions. Needs ``received_at`` on the lines. One store may send a large
+    share of all lines; the aggregation combines map-side first, so that
+    store costs one row per task in the shuffle. The distinct-region count
+    is planned as a second aggregation over (store, region) pairs, which is
+    also combined map-side.
+    """
+    valid = valid_records(classified)
+    return valid.groupBy("store_id").agg(
+        F.count(F.lit(1)).alias("records"),
+        F.sum("visitors").cast("long").alias("total_visitors"),
+        F.countDistinct("region").alias("regions"),
+        F.min("received_at").alias("first_received_at"),
+        F.max("received_at").alias("last_received_at"),
+    )

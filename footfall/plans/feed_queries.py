@@ -24,7 +24,7 @@ from footfall.plans.region_report import run_on_lines
 from footfall.plans.validation import read_clean, write_validated
 from footfall.session import scratch_path
 from footfall.sinks.report_writer import write_table
-from footfall.sources.feed import feed_lines, read_table
+from footfall.sources.feed import FEED_LINE_COLUMNS, feed_lines, read_table, visible_lines
 from footfall.sources.report_files import read_report, read_report_rows
 
 
@@ -234,6 +234,12 @@ def region_report_two_routes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_report_rows(spark, out)
 
 
+def store_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records, visitors, regions and arrival span per store id among valid lines."""
+    lines = visible_lines(read_table(spark, tables_dir, "store_feed"), read_table(spark, tables_dir, "feed_files"))
+    return Q.store_activity(V.classify_lines(lines.select(*FEED_LINE_COLUMNS, "received_at")))
+
+
 def daily_region_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Region metrics per business day of the delivering file."""
     per_file = FV.per_file_summary(_classified(spark, tables_dir))
@@ -272,6 +278,7 @@ def daily_region_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 __all__ = [
+    "store_activity",
     "daily_region_metrics",
     "redelivery_audit",
     "check_invocations",

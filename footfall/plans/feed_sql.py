@@ -24,14 +24,14 @@ WITH hidden_files AS (
   WHERE regexp_matches(regexp_extract(file_name, '[^/]*$'), '^[_.]')
 ),
 feed_lines AS (
-  SELECT line_id, file_id, line_no, value FROM store_feed
+  SELECT line_id, file_id, line_no, value, received_at FROM store_feed
   WHERE file_id NOT IN (SELECT file_id FROM hidden_files)
 ),
 trimmed AS (
   SELECT *, {_trim("coalesce(value, '')")} AS line FROM feed_lines
 ),
 parts AS (
-  SELECT line_id, file_id, line_no, value, line,
+  SELECT line_id, file_id, line_no, value, received_at, line,
          CAST(len(string_split(line, ',')) AS INTEGER) AS n,
          {_trim("string_split(line, ',')[1]")} AS f1,
          {_trim("string_split(line, ',')[2]")} AS f2,
@@ -45,7 +45,7 @@ parsed AS (
   FROM parts
 ),
 classified AS (
-  SELECT line_id, file_id, line_no, value, line,
+  SELECT line_id, file_id, line_no, value, received_at, line,
          CASE WHEN NOT ignored THEN n END AS field_count,
          CASE WHEN NOT ignored AND n >= 5 THEN f1 END AS store_id,
          CASE WHEN NOT ignored AND n >= 5 THEN f2 END AS region,
@@ -195,3 +195,9 @@ SELECT f.file_id, f.redelivery_of,
 FROM feed_files f LEFT JOIN classified c USING (file_id)
 WHERE f.redelivery_of IS NOT NULL AND NOT regexp_matches(regexp_extract(f.file_name, '[^/]*$'), '^[_.]')
 GROUP BY f.file_id, f.redelivery_of"""
+
+STORE_ACTIVITY_SQL = CLASSIFIED_LINES_CTE + """
+SELECT store_id, COUNT(*) AS records, CAST(SUM(v) AS BIGINT) AS total_visitors,
+       COUNT(DISTINCT region) AS regions,
+       MIN(received_at) AS first_received_at, MAX(received_at) AS last_received_at
+FROM classified WHERE status = 'valid' GROUP BY store_id"""

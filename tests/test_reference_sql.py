@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 
 import duckdb
@@ -47,6 +48,7 @@ CASES = {
     "daily_region_reports": (fq.daily_region_reports, inv_sql.INVOCATION_REPORTS_SQL),
     "daily_region_metrics": (fq.daily_region_metrics, sql.DAILY_REGION_METRICS_SQL),
     "redelivery_audit": (fq.redelivery_audit, sql.REDELIVERED_FILE_LINES_SQL),
+    "store_activity": (fq.store_activity, sql.STORE_ACTIVITY_SQL),
 }
 TABLES = ("store_feed", "feed_files", "job_invocations")
 
@@ -61,6 +63,8 @@ def duck_rows(tables_dir, statement):
 
 def bag(rows):
     def norm(v):
+        if isinstance(v, dt.datetime) and v.tzinfo is not None:
+            return v.astimezone(dt.timezone.utc).replace(tzinfo=None)
         return round(v, 9) if isinstance(v, float) and math.isfinite(v) else v
 
     return sorted((tuple(norm(v) for v in row) for row in rows), key=repr)

@@ -24,7 +24,9 @@ from footfall.sources.synthetic import generate_stores, write_store_files
 
 
 def _session() -> SparkSession:
-    builder = SparkSession.builder.appName("footfall")
+    builder = SparkSession.builder.appName("footfall").config(
+        "spark.cleaner.referenceTracking.cleanCheckpoints", "true"
+    )
     if not SparkConf().contains("spark.master"):
         builder = builder.master("local[*]").config("spark.ui.enabled", "false")
     return builder.getOrCreate()

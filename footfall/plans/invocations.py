@@ -286,11 +286,12 @@ def write_invocation_outputs(
     number of starts, and both replace what an earlier replay left.
 
     The start checks and the per-start summary are checkpointed once and
-    reused by every output. Returns the report rows of every accepted start.
+    reused by the reports, the counters and the returned rows. Returns the
+    report rows of every accepted start.
     """
     checked = check_invocations(job_invocations, feed_files).checkpoint(eager=True)
     summary = invocation_summary(job_invocations, feed_files, store_feed, checked).checkpoint(eager=True)
-    reports = _reports_of(summary, num_routes).checkpoint(eager=True)
+    reports = _reports_of(summary, num_routes)
     write_table(_counters_of(checked, summary), counters_path(output_root))
     finals = reports.join(latest_per_output(checked, job_invocations), on="invocation_id")
     laid_out = (

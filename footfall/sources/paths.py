@@ -77,9 +77,11 @@ def check_job_paths(spark: SparkSession, input_path: str, output_path: str) -> l
     matches = fs.glob(input_path)
     if not matches:
         raise PathCheckError(f"input {input_path} does not exist")
-    for match, is_dir in matches:
+    for match, _ in matches:
         if _contains(match, out_q) or _contains(out_q, match):
             raise PathCheckError(f"output {output_path} overlaps input {match}")
-        if is_dir and any(d for p, d in fs.children(match) if not _hidden(p)):
-            raise PathCheckError(f"input {match} holds sub-folders; inputs are read one level deep")
+    if any(matched_dir for _, matched_dir in matches):
+        nested = [p for p, is_dir in fs.glob(input_path.rstrip("/") + "/*") if is_dir and not _hidden(p)]
+        if nested:
+            raise PathCheckError(f"input {nested[0]} is a sub-folder; inputs are read one level deep")
     return [m for m, _ in matches]

@@ -37,7 +37,12 @@ def workdir() -> Path:
     return Path(tempfile.mkdtemp(prefix="footfall-test-"))
 
 
-def lines_frame(spark, lines):
-    """A ``line_id, file_id, value`` frame from a list of text lines."""
-    rows = [(i + 1, 1, value) for i, value in enumerate(lines)]
-    return spark.createDataFrame(rows, "line_id long, file_id long, value string")
+@pytest.fixture(scope="session")
+def lines_frame(spark):
+    """Builds a ``line_id, file_id, value`` frame from a list of text lines."""
+
+    def build(lines):
+        rows = [(i + 1, 1, value) for i, value in enumerate(lines)]
+        return spark.createDataFrame(rows, "line_id long, file_id long, value string")
+
+    return build

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-from conftest import lines_frame
 
 from footfall.operators.metrics import region_metrics
 from footfall.operators.quality import record_counters, rejected_records
@@ -36,13 +35,13 @@ def no_files(spark):
     return spark.createDataFrame([], "file_id long, file_name string")
 
 
-def expected_report(spark, upto: int):
+def expected_report(lines_frame, upto: int):
     lines = [line for b in BATCHES[: upto + 1] for line in b]
-    metrics = region_metrics(project_measures(classify_lines(lines_frame(spark, lines))))
+    metrics = region_metrics(project_measures(classify_lines(lines_frame(lines))))
     return sorted((r.route, r.region, r.value) for r in report_rows(metrics).collect())
 
 
-def test_incremental_report_after_each_batch_and_restart(spark, workdir):
+def test_incremental_report_after_each_batch_and_restart(spark, workdir, lines_frame):
     landing, out, state = str(workdir / "landing"), str(workdir / "out"), str(workdir / "state")
     for batch_no in range(len(BATCHES)):
         land(spark, landing, batch_no)
@@ -50,12 +49,12 @@ def test_incremental_report_after_each_batch_and_restart(spark, workdir):
         query = S.start_incremental_report(lines, out, state, available_now=True)
         query.awaitTermination()
         got = sorted((r.route, r.region, r.value) for r in read_report_rows(spark, S.report_path(out)).collect())
-        assert got == expected_report(spark, batch_no)
+        assert got == expected_report(lines_frame, batch_no)
     counters = spark.read.parquet(S.counters_path(out)).first()
     assert (counters.records_processed, counters.records_skipped) == (6, 3)
 
 
-def test_quarantine_and_counters_are_exactly_once(spark, workdir):
+def test_quarantine_and_counters_are_exactly_once(spark, workdir, lines_frame):
     landing = str(workdir / "landing")
     quarantine, qstate = str(workdir / "quarantine"), str(workdir / "qstate")
     counters, cstate = str(workdir / "counters"), str(workdir / "cstate")
@@ -70,9 +69,9 @@ def test_quarantine_and_counters_are_exactly_once(spark, workdir):
         seen.append(S.read_counters(spark, counters).first().records_skipped)
     assert seen == sorted(seen)
     all_lines = [line for b in BATCHES for line in b]
-    expected = rejected_records(classify_lines(lines_frame(spark, all_lines)))
+    expected = rejected_records(classify_lines(lines_frame(all_lines)))
     assert sorted(r.line for r in S.read_quarantine(spark, quarantine).collect()) == sorted(
         r.line for r in expected.collect()
     )
-    total = record_counters(classify_lines(lines_frame(spark, all_lines))).first()
+    total = record_counters(classify_lines(lines_frame(all_lines))).first()
     assert S.read_counters(spark, counters).first() == total

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from conftest import lines_frame
 from pyspark.sql import functions as F
 
 from footfall.operators import quality as Q
@@ -57,14 +56,14 @@ ODD = [
 ]
 
 
-def test_each_line_gets_the_first_failing_status(spark):
+def test_each_line_gets_the_first_failing_status(spark, lines_frame):
     lines = [line for line, _ in DIRTY + ODD]
-    got = classify_lines(lines_frame(spark, lines)).orderBy("line_id").select("status").collect()
+    got = classify_lines(lines_frame(lines)).orderBy("line_id").select("status").collect()
     assert [r.status for r in got] == [status for _, status in DIRTY + ODD]
 
 
-def test_parsed_fields_and_visitors(spark):
-    classified = classify_lines(lines_frame(spark, [line for line, _ in DIRTY])).orderBy("line_id").collect()
+def test_parsed_fields_and_visitors(spark, lines_frame):
+    classified = classify_lines(lines_frame([line for line, _ in DIRTY])).orderBy("line_id").collect()
     by_line = {r.line_id: r for r in classified}
     padded = by_line[19]
     assert (padded.store_id, padded.region, padded.visitors_raw, padded.visitors) == ("A11", "East", "30", 30)
@@ -74,8 +73,8 @@ def test_parsed_fields_and_visitors(spark):
     assert by_line[1].field_count is None and by_line[3].line == ""
 
 
-def test_counters_and_reasons(spark):
-    classified = classify_lines(lines_frame(spark, [line for line, _ in DIRTY]))
+def test_counters_and_reasons(spark, lines_frame):
+    classified = classify_lines(lines_frame([line for line, _ in DIRTY]))
     counters = Q.record_counters(classified).first()
     assert (counters.records_processed, counters.records_skipped) == (10, 11)
     rejected = Q.rejected_records(classified).collect()
@@ -84,8 +83,8 @@ def test_counters_and_reasons(spark):
     assert detail[16] == "-1" and detail[12] == "" and detail[8] is None
 
 
-def test_report_on_dirty_lines(spark):
-    classified = classify_lines(lines_frame(spark, [line for line, _ in DIRTY]))
+def test_report_on_dirty_lines(spark, lines_frame):
+    classified = classify_lines(lines_frame([line for line, _ in DIRTY]))
     report = report_rows(region_metrics(project_measures(classified)))
     got = [(r.route, r.value) for r in report.collect()]
     assert got == [
@@ -98,31 +97,31 @@ def test_report_on_dirty_lines(spark):
     ]
 
 
-def test_unknown_regions_are_audited_but_kept(spark):
-    classified = classify_lines(lines_frame(spark, [line for line, _ in DIRTY]))
+def test_unknown_regions_are_audited_but_kept(spark, lines_frame):
+    classified = classify_lines(lines_frame([line for line, _ in DIRTY]))
     unknown = {r.region: r.record_count for r in Q.unknown_regions(classified).collect()}
     assert unknown == {"north": 1, "Central": 1, '"West"': 1}
 
 
-def test_line_accounting_reconciles(spark):
+def test_line_accounting_reconciles(spark, lines_frame):
     lines = [line for line, _ in DIRTY + ODD]
-    classified = classify_lines(lines_frame(spark, lines))
+    classified = classify_lines(lines_frame(lines))
     per_status = {r.status: r.lines for r in Q.reject_reason_counts(classified).collect()}
     assert sum(per_status.values()) == len(lines)
     per_file = Q.file_line_accounting(classified).first()
     assert per_file.lines == per_file.processed + per_file.skipped + per_file.ignored == len(lines)
 
 
-def test_results_do_not_depend_on_partitioning(spark):
+def test_results_do_not_depend_on_partitioning(spark, lines_frame):
     lines = [line for line, _ in DIRTY] * 3
-    frame = lines_frame(spark, lines)
+    frame = lines_frame(lines)
     one = region_metrics(project_measures(classify_lines(frame.coalesce(1)))).orderBy("region").collect()
     many = region_metrics(project_measures(classify_lines(frame.repartition(7)))).orderBy("region").collect()
     assert one == many
 
 
-def test_filters_do_not_repeat_the_parse(spark):
-    classified = classify_lines(lines_frame(spark, ["A01,North,1,1,2021-01-01"]))
+def test_filters_do_not_repeat_the_parse(spark, lines_frame):
+    classified = classify_lines(lines_frame(["A01,North,1,1,2021-01-01"]))
     plan = classified.where(F.col("status") == "valid")._jdf.queryExecution().optimizedPlan().toString()
     filter_lines = [line for line in plan.splitlines() if "Filter" in line]
     assert filter_lines and all("split(" not in line for line in filter_lines)

@@ -199,5 +199,6 @@ GROUP BY f.file_id, f.redelivery_of"""
 STORE_ACTIVITY_SQL = CLASSIFIED_LINES_CTE + """
 SELECT store_id, COUNT(*) AS records, CAST(SUM(v) AS BIGINT) AS total_visitors,
        COUNT(DISTINCT region) AS regions,
-       MIN(received_at) AS first_received_at, MAX(received_at) AS last_received_at
+       timezone('UTC', MIN(received_at)) AS first_received_at,
+       timezone('UTC', MAX(received_at)) AS last_received_at
 FROM classified WHERE status = 'valid' GROUP BY store_id"""

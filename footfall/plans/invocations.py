@@ -294,9 +294,12 @@ def write_invocation_outputs(
     reports = _reports_of(summary, num_routes)
     write_table(_counters_of(checked, summary), counters_path(output_root))
     finals = reports.join(latest_per_output(checked, job_invocations), on="invocation_id")
+    # An explicit partition count keeps adaptive execution from coalescing
+    # this small shuffle into one task that would create every file alone.
+    writers = spark.sparkContext.defaultParallelism
     laid_out = (
         finals.select("output", "route", "region", "value")
-        .repartition("output", "route")
+        .repartition(writers, "output", "route")
         .sortWithinPartitions("output", "route", "region")
     )
     (

@@ -148,16 +148,9 @@ def folder_matches(job_invocations: DataFrame, feed_files: DataFrame) -> DataFra
     )
 
 
-def check_invocations(job_invocations: DataFrame, feed_files: DataFrame) -> DataFrame:
-    """Each start with its input and output paths and whether it may run.
-
-    status is the first that applies: usage (fewer than two arguments),
-    overlap (the paths are equal or one lies inside the other), missing_input
-    (nothing existing matches or lies below the input), nested_input (only
-    folders below the input exist), ok.
-    """
+def _status_from_matches(job_invocations: DataFrame, matches: DataFrame) -> DataFrame:
     args = invocation_args(job_invocations)
-    found = folder_matches(job_invocations, feed_files).groupBy("invocation_id").agg(
+    found = matches.groupBy("invocation_id").agg(
         F.max(F.col("is_self").cast("int")).alias("has_self"),
         F.count(F.lit(1)).alias("has_any"),
     )
@@ -172,18 +165,35 @@ def check_invocations(job_invocations: DataFrame, feed_files: DataFrame) -> Data
     )
 
 
-def invocation_files(job_invocations: DataFrame, feed_files: DataFrame, checked: DataFrame | None = None) -> DataFrame:
+def check_invocations(job_invocations: DataFrame, feed_files: DataFrame) -> DataFrame:
+    """Each start with its input and output paths and whether it may run.
+
+    status is the first that applies: usage (fewer than two arguments),
+    overlap (the paths are equal or one lies inside the other), missing_input
+    (nothing existing matches or lies below the input), nested_input (only
+    folders below the input exist), ok.
+    """
+    return _status_from_matches(job_invocations, folder_matches(job_invocations, feed_files))
+
+
+def invocation_files(
+    job_invocations: DataFrame,
+    feed_files: DataFrame,
+    checked: DataFrame | None = None,
+    matches: DataFrame | None = None,
+) -> DataFrame:
     """``invocation_id, file_id`` for every accepted start and each file it reads:
     files in its matched folders received at or before its submission.
 
-    ``checked`` is the output of ``check_invocations`` when already at hand.
+    ``checked`` and ``matches`` are the outputs of ``check_invocations`` and
+    ``folder_matches`` when already at hand.
     """
+    if matches is None:
+        matches = folder_matches(job_invocations, feed_files)
     if checked is None:
-        checked = check_invocations(job_invocations, feed_files)
+        checked = _status_from_matches(job_invocations, matches)
     accepted = checked.where(F.col("status") == OK).select("invocation_id")
-    matched = folder_matches(job_invocations, feed_files).where(F.col("is_self")).join(
-        accepted, on="invocation_id", how="left_semi"
-    )
+    matched = matches.where(F.col("is_self")).join(accepted, on="invocation_id", how="left_semi")
     submitted = job_invocations.select("invocation_id", "submitted_at")
     files = feed_files.select("file_id", "folder", F.col("received_at").alias("file_received_at"))
     return (
@@ -199,6 +209,7 @@ def invocation_summary(
     feed_files: DataFrame,
     store_feed: DataFrame,
     checked: DataFrame | None = None,
+    matches: DataFrame | None = None,
 ) -> DataFrame:
     """Per accepted start and file read: region totals and line counters.
 
@@ -208,7 +219,7 @@ def invocation_summary(
     ``summary_counters``.
     """
     per_file = summarize_lines(classify_lines(scan_lines(store_feed, feed_files)), "file_id")
-    pairs = invocation_files(job_invocations, feed_files, checked)
+    pairs = invocation_files(job_invocations, feed_files, checked, matches)
     return pairs.join(per_file, on="file_id").drop("file_id")
 
 
@@ -229,8 +240,10 @@ def _reports_of(summary: DataFrame, num_routes: int) -> DataFrame:
 
 def invocation_counters(job_invocations: DataFrame, feed_files: DataFrame, store_feed: DataFrame) -> DataFrame:
     """Processed and skipped counters for every accepted start, zeros included."""
-    checked = check_invocations(job_invocations, feed_files)
-    return _counters_of(checked, invocation_summary(job_invocations, feed_files, store_feed, checked))
+    matches = folder_matches(job_invocations, feed_files)
+    checked = _status_from_matches(job_invocations, matches)
+    summary = invocation_summary(job_invocations, feed_files, store_feed, checked, matches)
+    return _counters_of(checked, summary)
 
 
 def daily_region_reports(
@@ -240,8 +253,10 @@ def daily_region_reports(
     num_routes: int = DEFAULT_ROUTES,
 ) -> DataFrame:
     """``invocation_id, route, region, value``: each accepted start's report rows."""
-    checked = check_invocations(job_invocations, feed_files)
-    return _reports_of(invocation_summary(job_invocations, feed_files, store_feed, checked), num_routes)
+    matches = folder_matches(job_invocations, feed_files)
+    checked = _status_from_matches(job_invocations, matches)
+    summary = invocation_summary(job_invocations, feed_files, store_feed, checked, matches)
+    return _reports_of(summary, num_routes)
 
 
 def latest_per_output(checked: DataFrame, job_invocations: DataFrame) -> DataFrame:
@@ -285,12 +300,14 @@ def write_invocation_outputs(
     starts write nothing. Everything is written in two jobs, whatever the
     number of starts, and both replace what an earlier replay left.
 
-    The start checks and the per-start summary are checkpointed once and
-    reused by the reports, the counters and the returned rows. Returns the
+    The folder matches, the start checks and the per-start summary are
+    checkpointed once and reused by the reports, the counters and the
+    returned rows. Returns the
     report rows of every accepted start.
     """
-    checked = check_invocations(job_invocations, feed_files).checkpoint(eager=True)
-    summary = invocation_summary(job_invocations, feed_files, store_feed, checked).checkpoint(eager=True)
+    matches = folder_matches(job_invocations, feed_files).checkpoint(eager=True)
+    checked = _status_from_matches(job_invocations, matches).checkpoint(eager=True)
+    summary = invocation_summary(job_invocations, feed_files, store_feed, checked, matches).checkpoint(eager=True)
     reports = _reports_of(summary, num_routes)
     write_table(_counters_of(checked, summary), counters_path(output_root))
     finals = reports.join(latest_per_output(checked, job_invocations), on="invocation_id")

@@ -54,12 +54,18 @@ def test_report_line_format(spark):
     assert value == "North\tTotal Visitors: 1680\tStores: 3\tAverage Daily Visitors: 560.00"
 
 
-def test_totals_beyond_64_bits_fail(spark):
+@pytest.mark.parametrize("ansi", ["true", "false"])
+def test_totals_beyond_64_bits_fail(spark, ansi):
     measures = spark.createDataFrame(
         [("North", 9223372036854775807), ("North", 1), ("South", 5)], "region string, visitors long"
     )
-    with pytest.raises((CapturedException, PySparkException)):
-        region_metrics(measures.repartition(2)).collect()
+    previous = spark.conf.get("spark.sql.ansi.enabled")
+    spark.conf.set("spark.sql.ansi.enabled", ansi)
+    try:
+        with pytest.raises((CapturedException, PySparkException)):
+            region_metrics(measures.repartition(2)).collect()
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", previous)
 
 
 def test_large_totals_stay_exact(spark):

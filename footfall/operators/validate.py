@@ -19,8 +19,9 @@ are rejects ("skipped"), and valid lines are "processed". Fields are split at
 every comma with no quoting, trailing empty fields kept; fields beyond the
 third are never checked.
 
-Everything here is a projection or a filter on built-in expressions, so it
-fuses into the scan's code-generated stage and never leaves the JVM.
+Everything here is built-in projections, filters and one single-row
+Generate, so it fuses into the scan's code-generated stage and never leaves
+the JVM.
 """
 
 from __future__ import annotations

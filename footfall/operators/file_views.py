@@ -34,22 +34,30 @@ def daily_region_metrics(per_file: DataFrame, feed_files: DataFrame) -> DataFram
     )
 
 
-def redelivery_audit(per_file: DataFrame, feed_files: DataFrame) -> DataFrame:
-    """What each visible redelivered file adds to the report a second time.
-
-    One row per ``feed_files`` row with ``redelivery_of`` set and a visible
-    name: its lines, the valid ones among them and their visitors.
-    """
+def file_totals(per_file: DataFrame) -> DataFrame:
+    """Per file: ``lines``, ``processed`` and ``total_visitors`` of its valid
+    lines (null when it has none); fails on a 64-bit overflow."""
     overflowed = F.count_if(F.col("region").isNotNull() & F.col("total_visitors").isNull()) > 0
     visitors = F.try_sum("total_visitors")
-    totals = per_file.groupBy("file_id").agg(
+    return per_file.groupBy("file_id").agg(
         (F.sum("store_count") + F.sum("skipped") + F.sum("ignored")).cast("long").alias("lines"),
         F.sum("store_count").cast("long").alias("processed"),
-        F.when(overflowed | (visitors.isNull() & (F.count("total_visitors") > 0)),
-               F.raise_error(F.lit("total visitors exceeds the signed 64-bit range")))
+        F.when(
+            overflowed | (visitors.isNull() & (F.count("total_visitors") > 0)),
+            F.raise_error(F.lit("total visitors exceeds the signed 64-bit range")),
+        )
         .otherwise(visitors)
         .alias("total_visitors"),
     )
+
+
+def redelivery_audit(per_file: DataFrame, feed_files: DataFrame) -> DataFrame:
+    """What each visible redelivered file adds to the report a second time.
+
+    One row per ``feed_files`` row with ``redelivery_of`` set and a visible
+    name: its lines, the valid ones among them and their visitors.
+    """
+    totals = file_totals(per_file)
     again = feed_files.where(F.col("redelivery_of").isNotNull() & ~is_hidden_name(F.col("file_name")))
     return again.select("file_id", "redelivery_of").join(totals, on="file_id", how="left").select(
         "file_id",
@@ -58,3 +66,30 @@ def redelivery_audit(per_file: DataFrame, feed_files: DataFrame) -> DataFrame:
         F.coalesce("processed", F.lit(0)).cast("long").alias("processed"),
         F.coalesce("total_visitors", F.lit(0)).cast("long").alias("total_visitors"),
     )
+
+
+def late_lines_by_day(per_file: DataFrame, feed_files: DataFrame) -> DataFrame:
+    """Per business day, the lines and visitors that arrived late.
+
+    A file is late when the UTC date it was received is more than one day
+    after its business date. One row per business date with feed lines:
+    lines and processed (valid) lines in all its files, and the lines,
+    processed lines and visitors in its late files. A day's report changes
+    by the late part after the fact. Lines of unlisted files have no
+    business date and are left out.
+    """
+    received = F.to_date(F.col("received_at"))
+    files = feed_files.select(
+        "file_id",
+        "business_date",
+        (received > F.date_add(F.col("business_date"), 1)).alias("late"),
+    )
+    dated = file_totals(per_file).join(files, on="file_id", how="inner")
+    late = F.col("late")
+    return dated.groupBy("business_date").agg(
+        F.sum("lines").cast("long").alias("lines"),
+        F.sum("processed").cast("long").alias("processed"),
+        F.coalesce(F.sum(F.when(late, F.col("lines"))), F.lit(0)).cast("long").alias("late_lines"),
+        F.coalesce(F.sum(F.when(late, F.col("processed"))), F.lit(0)).cast("long").alias("late_processed"),
+        F.coalesce(F.sum(F.when(late, F.col("total_visitors"))), F.lit(0)).cast("long").alias("late_visitors"),
+    )

@@ -246,6 +246,12 @@ def daily_region_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     return FV.daily_region_metrics(per_file, read_table(spark, tables_dir, "feed_files"))
 
 
+def late_lines_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per business day, the lines and visitors that arrived in late files."""
+    per_file = FV.per_file_summary(_classified(spark, tables_dir))
+    return FV.late_lines_by_day(per_file, read_table(spark, tables_dir, "feed_files"))
+
+
 def redelivery_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines and visitors each redelivered file counts a second time."""
     per_file = FV.per_file_summary(_classified(spark, tables_dir))
@@ -278,6 +284,7 @@ def daily_region_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 __all__ = [
+    "late_lines_by_day",
     "store_activity",
     "daily_region_metrics",
     "redelivery_audit",

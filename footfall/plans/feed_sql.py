@@ -202,3 +202,15 @@ SELECT store_id, COUNT(*) AS records, CAST(SUM(v) AS BIGINT) AS total_visitors,
        timezone('UTC', MIN(received_at)) AS first_received_at,
        timezone('UTC', MAX(received_at)) AS last_received_at
 FROM classified WHERE status = 'valid' GROUP BY store_id"""
+
+LATE_LINES_BY_DAY_SQL = CLASSIFIED_LINES_CTE + """
+SELECT f.business_date,
+       COUNT(*) AS lines,
+       COUNT(*) FILTER (WHERE c.status = 'valid') AS processed,
+       COUNT(*) FILTER (WHERE CAST(timezone('UTC', f.received_at) AS DATE) > f.business_date + 1) AS late_lines,
+       COUNT(*) FILTER (WHERE CAST(timezone('UTC', f.received_at) AS DATE) > f.business_date + 1
+                        AND c.status = 'valid') AS late_processed,
+       CAST(coalesce(SUM(c.v) FILTER (WHERE CAST(timezone('UTC', f.received_at) AS DATE) > f.business_date + 1
+                                      AND c.status = 'valid'), 0) AS BIGINT) AS late_visitors
+FROM classified c JOIN feed_files f USING (file_id)
+GROUP BY f.business_date"""

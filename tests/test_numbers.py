@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 from pyspark.sql.utils import CapturedException
@@ -74,3 +76,19 @@ def test_large_totals_stay_exact(spark):
     )
     row = region_metrics(measures).first()
     assert row.total_visitors == 9223372036854775807 and row.store_count == 2
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(
+    pairs=st.lists(
+        st.tuples(st.integers(0, 2**63 - 1), st.integers(1, 2**63 - 1)), min_size=1, max_size=200
+    )
+)
+def test_two_decimals_on_the_whole_64_bit_range(spark, pairs):
+    frame = spark.createDataFrame(pairs, "t long, n long")
+    got = [r.x for r in frame.select(two_decimals_half_up(F.col("t"), F.col("n")).alias("x")).collect()]
+    expected = []
+    for t, n in pairs:
+        cents = (200 * t + n) // (2 * n)
+        expected.append(f"{cents // 100}.{cents % 100:02d}")
+    assert got == expected

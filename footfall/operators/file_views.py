@@ -34,6 +34,24 @@ def daily_region_metrics(per_file: DataFrame, feed_files: DataFrame) -> DataFram
     )
 
 
+def sender_region_metrics(per_file: DataFrame, feed_files: DataFrame) -> DataFrame:
+    """Region metrics per sender: the folder holding a file's daily folder.
+
+    Files arrive as ``<sender>/<business day>/<file>``; the sender is the
+    daily folder without its last segment (``landing/feed-007`` for
+    ``landing/feed-007/2024-03-05``). Lines of unlisted files have a null
+    sender. Redelivered files count again, as in the report.
+    """
+    senders = feed_files.select(
+        "file_id",
+        F.regexp_extract(F.col("folder"), r"\A(.*)/[^/]*\z", 1).alias("sender"),
+    )
+    tagged = per_file.join(senders, on="file_id", how="left")
+    return summary_metrics(tagged, "sender").select(
+        "sender", "region", "total_visitors", "store_count", "avg_daily_visitors"
+    )
+
+
 def file_totals(per_file: DataFrame) -> DataFrame:
     """Per file: ``lines``, ``processed`` and ``total_visitors`` of its valid
     lines (null when it has none); fails on a 64-bit overflow."""

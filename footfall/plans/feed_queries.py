@@ -246,6 +246,12 @@ def daily_region_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     return FV.daily_region_metrics(per_file, read_table(spark, tables_dir, "feed_files"))
 
 
+def sender_region_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Region metrics per sending feed folder."""
+    per_file = FV.per_file_summary(_classified(spark, tables_dir))
+    return FV.sender_region_metrics(per_file, read_table(spark, tables_dir, "feed_files"))
+
+
 def late_lines_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per business day, the lines and visitors that arrived in late files."""
     per_file = FV.per_file_summary(_classified(spark, tables_dir))
@@ -284,6 +290,7 @@ def daily_region_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 __all__ = [
+    "sender_region_metrics",
     "late_lines_by_day",
     "store_activity",
     "daily_region_metrics",

@@ -214,3 +214,11 @@ SELECT f.business_date,
                                       AND c.status = 'valid'), 0) AS BIGINT) AS late_visitors
 FROM classified c JOIN feed_files f USING (file_id)
 GROUP BY f.business_date"""
+
+SENDER_REGION_METRICS_SQL = CLASSIFIED_LINES_CTE + """
+SELECT regexp_extract(f.folder, '^(.*)/[^/]*$', 1) AS sender, c.region,
+       CAST(SUM(c.v) AS BIGINT) AS total_visitors, COUNT(*) AS store_count,
+       CAST(SUM(c.v) AS DOUBLE) / COUNT(*) AS avg_daily_visitors
+FROM classified c LEFT JOIN feed_files f USING (file_id)
+WHERE c.status = 'valid'
+GROUP BY 1, 2"""

@@ -50,6 +50,7 @@ CASES = {
     "redelivery_audit": (fq.redelivery_audit, sql.REDELIVERED_FILE_LINES_SQL),
     "store_activity": (fq.store_activity, sql.STORE_ACTIVITY_SQL),
     "late_lines_by_day": (fq.late_lines_by_day, sql.LATE_LINES_BY_DAY_SQL),
+    "sender_region_metrics": (fq.sender_region_metrics, sql.SENDER_REGION_METRICS_SQL),
 }
 TABLES = ("store_feed", "feed_files", "job_invocations")
 

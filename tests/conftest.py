@@ -17,7 +17,6 @@ def spark():
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.checkpoint.dir", tempfile.mkdtemp(prefix="footfall-tests-"))
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")

@@ -138,11 +138,12 @@ def _confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return pairs.join(one, "a").join(two, "b").select("a", "b", "text_a", "text_b").mapInArrow(compare, "a long, b long")
 
 
-def _across(members: DataFrame, bits: DataFrame, groups: DataFrame) -> DataFrame:
+def _across(members: DataFrame, signatures: DataFrame, groups: DataFrame) -> DataFrame:
     """Pairs ``a, b, estimate`` that share a bucket but not a group.
 
     Buckets are cut into blocks of bounded size and compared block by block, so
-    no bucket is held whole and only promising pairs become rows.
+    no bucket is held whole. Only promising pairs become rows, each in the first
+    band that its two documents share.
     """
     placed = members.join(groups, "doc_id", "left").withColumn("group", F.coalesce("group", "doc_id"))
     mixed = (
@@ -150,19 +151,20 @@ def _across(members: DataFrame, bits: DataFrame, groups: DataFrame) -> DataFrame
         .filter("n > 2 AND low < high").select("bucket", F.ceil(F.col("n") / BLOCK).alias("blocks"))
     )
     blocks = stored(
-        placed.join(mixed, "bucket").join(bits, "doc_id")
+        placed.join(mixed, "bucket").join(signatures, "doc_id")
         .groupBy("bucket", F.pmod(F.xxhash64("doc_id"), "blocks").alias("block"))
-        .agg(F.collect_list(F.struct("doc_id", "group", "bits")).alias("rows")),
+        .agg(F.collect_list(F.struct("doc_id", "group", "bits", "bands")).alias("rows")),
         "bucket-blocks",
     )
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for left, right in zip(batch.column("left"), batch.column("right")):
-                sides = []
+            for bucket, left, right in zip(*(batch.column(name) for name in ("bucket", "left", "right"))):
+                sides, bands = [], []
                 for side in (left.values, right.values):
                     bits = side.field("bits").flatten().to_numpy(zero_copy_only=False).view(np.uint64)
                     sides.append((side.field("doc_id").to_numpy(), side.field("group").to_numpy(), bits.reshape(len(side), -1)))
+                    bands.append(side.field("bands").flatten().to_numpy(zero_copy_only=False).reshape(len(side), -1))
                 (a, group_a, bits_a), (b, group_b, bits_b) = sides
                 unequal = np.zeros((len(a), len(b)), dtype=np.uint16)
                 for part in range(bits_a.shape[1]):
@@ -172,6 +174,10 @@ def _across(members: DataFrame, bits: DataFrame, groups: DataFrame) -> DataFrame
                     unequal += np.bitwise_count(x & np.uint64(_NIBBLE))
                 estimate = (1 - unequal / HASHES - 2.0**-KEPT_BITS) / (1 - 2.0**-KEPT_BITS)
                 i, j = np.nonzero((estimate >= LEAST_ESTIMATE) & (group_a[:, None] != group_b[None, :]))
+                keys = bands[0][i]
+                shared = keys[np.arange(len(i)), (keys == bands[1][j]).argmax(axis=1)]
+                new = (shared == bucket.as_py())
+                i, j = i[new], j[new]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.maximum(a[i], b[j])), pa.array(np.minimum(a[i], b[j])), pa.array(estimate[i, j])],
                     names=["a", "b", "estimate"],
@@ -180,7 +186,7 @@ def _across(members: DataFrame, bits: DataFrame, groups: DataFrame) -> DataFrame
     left = blocks.select("bucket", F.col("block").alias("one"), F.col("rows").alias("left"))
     right = blocks.select("bucket", F.col("block").alias("two"), F.col("rows").alias("right"))
     return (
-        left.join(right, "bucket").filter("one <= two").select("left", "right")
+        left.join(right, "bucket").filter("one <= two").select("bucket", "left", "right")
         .mapInArrow(compare, "a long, b long, estimate double").distinct()
     )
 
@@ -240,7 +246,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     links = stored(_confirmed(tried, texts), "links")
     groups = connected_components(links)
 
-    rest = _across(members.select("bucket", "doc_id"), bits, groups).select("a", "b", "estimate").union(pairs).distinct()
+    rest = _across(members.select("bucket", "doc_id"), firsts, groups).select("a", "b", "estimate").union(pairs).distinct()
     for _ in range(2):
         known = groups.toDF("a", "group_a"), groups.toDF("b", "group_b")
         apart = stored(

@@ -14,7 +14,7 @@ from footfall.llm.text_tools import whole_text
 SPACE = "[\\x20\\x09-\\x0D]+"
 SYMBOLS = "[#*$%&|<>]"
 # Rows that rule costs and selectivities are measured on.
-SAMPLE_ROWS = 2000
+SAMPLE_ROWS = 1000
 
 
 @dataclass(frozen=True)
@@ -98,14 +98,14 @@ def cascade_rules() -> list[Rule]:
     ]
 
 
-def order_rules(statistics: DataFrame, rules: Sequence[Rule], sample_rows: int = SAMPLE_ROWS) -> list[Rule]:
-    """Rules by rejected rows per second, measured on a sample of ``sample_rows``.
+def order_rules(docs: DataFrame, rules: Sequence[Rule], sample_rows: int = SAMPLE_ROWS) -> list[Rule]:
+    """Rules by rejected rows per second, measured on ``sample_rows`` of ``docs``.
 
     Each rule is timed alone over the cached sample. A row is kept only if no rule
     rejects it, so the order changes the work and never the verdict. A rule that
     rejects nothing in the sample goes last.
     """
-    sample = statistics.limit(sample_rows).cache()
+    sample = text_statistics(docs.limit(sample_rows)).cache()
     sample.count()
     gain = {}
     for rule in rules:
@@ -130,7 +130,7 @@ def judge_quality(docs: DataFrame, rules: Sequence[Rule] | None = None, sample_r
     """
     statistics = text_statistics(docs)
     rules = cascade_rules() if rules is None else list(rules)
-    cascade = base_rules() + (order_rules(statistics, rules, sample_rows) if rules else [])
+    cascade = base_rules() + (order_rules(docs, rules, sample_rows) if rules else [])
     verdict = F.lit(None).cast("string")
     for rule in reversed(cascade):
         verdict = F.when(rule.rejects, F.lit(rule.name)).otherwise(verdict)

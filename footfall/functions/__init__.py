@@ -1,48 +1,2 @@
 """Column expressions shared by the operators: trimming, strict parsing,
 checked sums, report number formatting and route assignment."""
-
-from footfall.functions.numbers import (
-    SIGNED_DIGITS,
-    checked_sum,
-    exact_ratio,
-    parse_signed_long,
-    sum_of_checked_sums,
-    two_decimals_half_up,
-)
-from footfall.functions.routing import (
-    DEFAULT_ROUTES,
-    KNOWN_REGIONS,
-    REGION_ROUTES,
-    base_route,
-    is_known_region,
-    route_of,
-)
-from footfall.functions.text import (
-    BYTE_ORDER_MARK,
-    TRIM_CHARS,
-    control_trim,
-    is_hidden_name,
-    last_path_segment,
-    strip_byte_order_mark,
-)
-
-__all__ = [
-    "BYTE_ORDER_MARK",
-    "DEFAULT_ROUTES",
-    "KNOWN_REGIONS",
-    "REGION_ROUTES",
-    "SIGNED_DIGITS",
-    "TRIM_CHARS",
-    "base_route",
-    "checked_sum",
-    "control_trim",
-    "exact_ratio",
-    "is_hidden_name",
-    "is_known_region",
-    "last_path_segment",
-    "parse_signed_long",
-    "route_of",
-    "strip_byte_order_mark",
-    "sum_of_checked_sums",
-    "two_decimals_half_up",
-]

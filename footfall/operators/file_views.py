@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from footfall.functions.numbers import checked_sum
 from footfall.functions.text import is_hidden_name
 from footfall.operators.metrics import summarize_lines, summary_metrics
 
@@ -96,7 +97,7 @@ def late_lines_by_day(per_file: DataFrame, feed_files: DataFrame) -> DataFrame:
     by the late part after the fact. Lines of unlisted files have no
     business date and are left out.
     """
-    received = F.to_date(F.col("received_at"))
+    received = F.to_date(F.to_utc_timestamp("received_at", F.current_timezone()))
     files = feed_files.select(
         "file_id",
         "business_date",
@@ -109,5 +110,5 @@ def late_lines_by_day(per_file: DataFrame, feed_files: DataFrame) -> DataFrame:
         F.sum("processed").cast("long").alias("processed"),
         F.coalesce(F.sum(F.when(late, F.col("lines"))), F.lit(0)).cast("long").alias("late_lines"),
         F.coalesce(F.sum(F.when(late, F.col("processed"))), F.lit(0)).cast("long").alias("late_processed"),
-        F.coalesce(F.sum(F.when(late, F.col("total_visitors"))), F.lit(0)).cast("long").alias("late_visitors"),
+        F.coalesce(checked_sum(F.when(late, F.col("total_visitors"))), F.lit(0)).cast("long").alias("late_visitors"),
     )

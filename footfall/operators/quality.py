@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from footfall.functions.numbers import checked_sum
 from footfall.functions.routing import is_known_region
 from footfall.operators.validate import (
     IGNORED_STATUSES,
@@ -89,7 +90,7 @@ def store_activity(classified: DataFrame) -> DataFrame:
     valid = valid_records(classified)
     return valid.groupBy("store_id").agg(
         F.count(F.lit(1)).alias("records"),
-        F.sum("visitors").cast("long").alias("total_visitors"),
+        checked_sum(F.col("visitors")).alias("total_visitors"),
         F.countDistinct("region").alias("regions"),
         F.min("received_at").alias("first_received_at"),
         F.max("received_at").alias("last_received_at"),

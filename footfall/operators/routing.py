@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from footfall.functions.numbers import checked_sum
 from footfall.functions.routing import DEFAULT_ROUTES, route_of
 
 
@@ -51,7 +52,7 @@ def route_load_summary(metrics: DataFrame, num_routes: int = DEFAULT_ROUTES) ->
         .groupBy("route")
         .agg(
             F.count(F.lit(1)).alias("regions"),
-            F.sum("store_count").cast("long").alias("store_count"),
-            F.sum("total_visitors").cast("long").alias("total_visitors"),
+            checked_sum(F.col("store_count"), "store count").alias("store_count"),
+            checked_sum(F.col("total_visitors")).alias("total_visitors"),
         )
     )

@@ -30,6 +30,7 @@ from footfall.operators.metrics import summarize_lines, summary_counters, summar
 from footfall.operators.report import format_report
 from footfall.operators.routing import route_regions
 from footfall.operators.validate import classify_lines
+from footfall.session import checkpoint_root
 from footfall.sinks.report_writer import write_table
 from footfall.sources.feed import scan_lines
 
@@ -305,6 +306,7 @@ def write_invocation_outputs(
     returned rows. Returns the
     report rows of every accepted start.
     """
+    checkpoint_root(spark)
     matches = folder_matches(job_invocations, feed_files).checkpoint(eager=True)
     checked = _status_from_matches(job_invocations, matches).checkpoint(eager=True)
     summary = invocation_summary(job_invocations, feed_files, store_feed, checked, matches).checkpoint(eager=True)
@@ -333,7 +335,7 @@ def write_invocation_outputs(
 def read_invocation_output(spark: SparkSession, output_root: str, output_path: str, route: int | None = None) -> DataFrame:
     """``route, value`` of the report a replay left at ``output_path``."""
     schema = "value string, output string, route int"
-    table = spark.read.schema(schema).text(reports_path(output_root))
+    table = spark.read.schema(schema).option("lineSep", "\n").text(reports_path(output_root))
     picked = table.where(F.col("output") == F.lit(output_path.rstrip("/")))
     if route is not None:
         picked = picked.where(F.col("route") == F.lit(int(route)))

@@ -61,7 +61,7 @@ def run_on_lines(
     of any region's total; the previous output is then left in place.
     """
     if input_path is not None:
-        check_job_paths(spark, input_path, output_path)
+        check_job_paths(spark, input_path, output_path, flat=False)
     checkpoint_root(spark)
     summary = region_summary(lines).checkpoint(eager=True)
     metrics = summary_metrics(summary).checkpoint(eager=True)

@@ -59,11 +59,12 @@ def _hidden(path: str) -> bool:
     return name.startswith("_") or name.startswith(".")
 
 
-def check_job_paths(spark: SparkSession, input_path: str, output_path: str) -> list[str]:
+def check_job_paths(spark: SparkSession, input_path: str, output_path: str, flat: bool = True) -> list[str]:
     """Check a run's paths before anything is deleted; return the matched inputs.
 
     Raises ``PathCheckError`` when the input matches nothing, when a matched
-    input folder holds sub-folders (inputs are read flat, one level deep),
+    input folder holds files in sub-folders (text inputs are read ``flat``,
+    one level deep; partitioned tables are not),
     or when the output equals, lies inside or contains the input or any of
     its matches.
     """
@@ -80,8 +81,10 @@ def check_job_paths(spark: SparkSession, input_path: str, output_path: str) -> l
     for match, _ in matches:
         if _contains(match, out_q) or _contains(out_q, match):
             raise PathCheckError(f"output {output_path} overlaps input {match}")
-    if any(matched_dir for _, matched_dir in matches):
-        nested = [p for p, is_dir in fs.glob(input_path.rstrip("/") + "/*") if is_dir and not _hidden(p)]
+    if flat and any(matched_dir for _, matched_dir in matches):
+        # The file system answers this without naming the flat files, of which there can be millions.
+        nested = {p.rsplit("/", 1)[0] for p, _ in fs.glob(input_path.rstrip("/") + "/*/*")}
+        nested = sorted(p for p in nested if not _hidden(p))
         if nested:
             raise PathCheckError(f"input {nested[0]} is a sub-folder; inputs are read one level deep")
     return [m for m, _ in matches]

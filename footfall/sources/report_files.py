@@ -23,18 +23,19 @@ _REPORT_SUFFIX = r"\tTotal Visitors: -?[0-9]+\tStores: [0-9]+\tAverage Daily Vis
 def _has_routes(spark: SparkSession, output_path: str) -> bool:
     fs = FileSystemView(spark)
     if not fs.exists(output_path):
-        return False
+        raise FileNotFoundError(f"no report at {output_path}")
     return any(is_dir and p.rstrip("/").rsplit("/", 1)[-1].startswith("route=") for p, is_dir in fs.children(output_path))
 
 
 def read_report(spark: SparkSession, output_path: str, route: int | None = None) -> DataFrame:
     """``route, value`` of every written line, or of one route's lines only.
 
-    A report with no routes at all (every line rejected) reads as empty.
+    A report with no routes at all (every line rejected) reads as empty; a
+    path that does not exist raises ``FileNotFoundError``.
     """
     if not _has_routes(spark, output_path):
         return spark.createDataFrame([], "route int, value string")
-    lines = spark.read.schema(REPORT_LINE_SCHEMA).text(output_path)
+    lines = spark.read.schema(REPORT_LINE_SCHEMA).option("lineSep", "\n").text(output_path)
     if route is not None:
         lines = lines.where(F.col("route") == F.lit(int(route)))
     return lines.select("route", "value")

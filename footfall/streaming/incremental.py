@@ -30,6 +30,7 @@ from footfall.operators.metrics import summarize_lines, summary_counters, summar
 from footfall.operators.quality import record_counters, rejected_records
 from footfall.operators.report import report_rows
 from footfall.operators.validate import classify_lines
+from footfall.session import checkpoint_root
 from footfall.sinks.report_writer import write_routed_report, write_table
 from footfall.sources.feed import scan_lines
 
@@ -38,11 +39,15 @@ REJECTED_SCHEMA = "line_id bigint, line string, reason string, field_count int,
 COUNTERS_SCHEMA = "records_processed bigint, records_skipped bigint"
 
 
-def read_feed_stream(spark: SparkSession, source_path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Store-feed rows as a stream from the Parquet files landing in ``source_path``."""
+def read_feed_stream(
+    spark: SparkSession, source_path: str, max_files_per_trigger: int | None = None, file_name: str | None = None
+) -> DataFrame:
+    """Store-feed rows as a stream from the Parquet files landing in ``source_path``, or those of one name."""
     reader = spark.readStream.schema(STORE_FEED_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    if file_name:
+        reader = reader.option("pathGlobFilter", file_name)
     return reader.parquet(source_path)
 
 
@@ -83,6 +88,7 @@ def start_incremental_report(
     line read so far and ``<output>/counters`` the processed and skipped
     counters. ``available_now`` processes what has landed and stops.
     """
+    checkpoint_root(lines.sparkSession)
     summary = summarize_lines(classify_lines(lines))
 
     def publish(state: DataFrame, batch_id: int) -> None:

@@ -13,7 +13,7 @@ from footfall.sources.paths import PathCheckError
 from footfall.sources.report_files import read_report, read_report_rows
 
 HEADER = "store_id,region,visitors,daily_revenue,opening_date"
-# Eight store records made up for the test, and the exact report lines they give.
+# The eight published sample records of the job, and the exact report lines they give.
 SMALL = [
     "S001,North,500,2500,2020-01-15",
     "S002,North,600,3000,2020-02-20",

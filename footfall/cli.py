@@ -14,8 +14,8 @@ counters under ``OUTPUT``. TABLES is a folder holding ``store_feed``,
 
 With ``spark-submit`` the session comes from the submit configuration; run
 directly, a local session is started. ``report`` prints the processed and
-skipped counters and exits 0, or prints the problem and exits 1 when the
-arguments or paths do not allow a run (nothing is deleted then).
+skipped counters and exits 0, or prints the problem and exits 1 when the paths do
+not allow a run (nothing is deleted then). Wrong arguments exit with 2.
 """
 
 from __future__ import annotations

@@ -23,6 +23,8 @@ KEPT_BITS = 4
 # Pairs estimated below this are not compared in full: 2.8 standard errors under 0.75.
 LEAST_ESTIMATE = 0.67
 BLOCK = 256
+# Parts of the hash range whose smallest values make the finer sketch, and pairs checked by it at once.
+PARTS, CHECKED = 1024, 4096
 _NIBBLE = 0x1111111111111111
 _FACTORS = (remix(np.arange(1, HASHES + 1, dtype=np.uint64)) >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
 
@@ -77,6 +79,27 @@ def band_keys(least: np.ndarray) -> np.ndarray:
     return keys
 
 
+def fine_sketch(found: np.ndarray) -> bytes:
+    """A byte for the smallest of the sorted hashes in each part of the hash range, 0 where there is none.
+
+    It holds nearly all of a short text's set, at a cost that does not grow with ``PARTS``.
+    """
+    sketch = np.zeros(PARTS, dtype=np.uint8)
+    parts, first = np.unique(found >> np.uint64(54), return_index=True)
+    sketch[parts.astype(np.int64)] = found[first] % np.uint64(255) + np.uint64(1)
+    return sketch.tobytes()
+
+
+def finely_close(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Which rows of fine sketches can overlap by 0.75: those within four standard errors of it."""
+    filled = np.maximum(np.count_nonzero(a | b, axis=1), 1)
+    equal = np.count_nonzero((a == b) & (a > 0), axis=1)
+    # The filled parts are a sample of the union, whose size follows from how many are filled.
+    union = -PARTS * np.log(np.maximum(1 - filled / PARTS, 1e-9))
+    error = np.sqrt(0.75 * 0.25 * np.maximum(1 / filled - 1 / union, 0))
+    return equal / filled >= LEAST_PERCENT / 100 - 4 * error - 1 / filled
+
+
 def _estimate(a: Column, b: Column) -> Column:
     """Similarity from equal low bits, corrected for bits that are equal by chance."""
 
@@ -92,11 +115,11 @@ def _estimate(a: Column, b: Column) -> Column:
 
 
 def _signatures(docs: DataFrame) -> DataFrame:
-    """``doc_id, n_shingles``, two hashes of the whole set, ``bands`` and ``bits`` of each row."""
+    """``doc_id, n_shingles``, two hashes of the whole set, ``bands``, ``bits`` and ``fine`` of each row."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, ones, twos, bands, bits = [], [], [], [], []
+            sizes, ones, twos, bands, bits, fine = [], [], [], [], [], []
             for text in texts_of(batch):
                 found = shingles(text)
                 least = minima(found)
@@ -105,15 +128,16 @@ def _signatures(docs: DataFrame) -> DataFrame:
                 twos.append(int(remix(~found).sum(dtype=np.uint64).astype(np.int64)))
                 bands.append(band_keys(least).view(np.int64))
                 bits.append(signature(least).view(np.int64))
+                fine.append(fine_sketch(found))
             longs = pa.list_(pa.int64())
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(ones, pa.int64()),
-                 pa.array(twos, pa.int64()), pa.array(bands, longs), pa.array(bits, longs)],
-                names=["doc_id", "n_shingles", "set_one", "set_two", "bands", "bits"],
+                 pa.array(twos, pa.int64()), pa.array(bands, longs), pa.array(bits, longs), pa.array(fine, pa.binary())],
+                names=["doc_id", "n_shingles", "set_one", "set_two", "bands", "bits", "fine"],
             )
 
     return docs.select(F.col("doc_id").cast("long"), whole_text().alias("text")).mapInArrow(
-        sign, "doc_id long, n_shingles long, set_one long, set_two long, bands array<long>, bits array<long>"
+        sign, "doc_id long, n_shingles long, set_one long, set_two long, bands array<long>, bits array<long>, fine binary"
     )
 
 
@@ -142,8 +166,8 @@ def _across(members: DataFrame, signatures: DataFrame, groups: DataFrame) -> Dat
     """Pairs ``a, b, estimate`` that share a bucket but not a group.
 
     Buckets are cut into blocks of bounded size and compared block by block, so
-    no bucket is held whole. Only promising pairs become rows, each in the first
-    band that its two documents share.
+    no bucket is held whole. Only pairs that both sketches find promising become
+    rows, each in the first band that its two documents share.
     """
     placed = members.join(groups, "doc_id", "left").withColumn("group", F.coalesce("group", "doc_id"))
     mixed = (
@@ -153,17 +177,18 @@ def _across(members: DataFrame, signatures: DataFrame, groups: DataFrame) -> Dat
     blocks = stored(
         placed.join(mixed, "bucket").join(signatures, "doc_id")
         .groupBy("bucket", F.pmod(F.xxhash64("doc_id"), "blocks").alias("block"))
-        .agg(F.collect_list(F.struct("doc_id", "group", "bits", "bands")).alias("rows")),
+        .agg(F.collect_list(F.struct("doc_id", "group", "bits", "bands", "fine")).alias("rows")),
         "bucket-blocks",
     )
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for bucket, left, right in zip(*(batch.column(name) for name in ("bucket", "left", "right"))):
-                sides, bands = [], []
+                sides, bands, fine = [], [], []
                 for side in (left.values, right.values):
                     bits = side.field("bits").flatten().to_numpy(zero_copy_only=False).view(np.uint64)
                     sides.append((side.field("doc_id").to_numpy(), side.field("group").to_numpy(), bits.reshape(len(side), -1)))
+                    fine.append(np.frombuffer(b"".join(side.field("fine").to_pylist()), np.uint8).reshape(len(side), -1))
                     bands.append(side.field("bands").flatten().to_numpy(zero_copy_only=False).reshape(len(side), -1))
                 (a, group_a, bits_a), (b, group_b, bits_b) = sides
                 unequal = np.zeros((len(a), len(b)), dtype=np.uint16)
@@ -178,6 +203,11 @@ def _across(members: DataFrame, signatures: DataFrame, groups: DataFrame) -> Dat
                 shared = keys[np.arange(len(i)), (keys == bands[1][j]).argmax(axis=1)]
                 new = (shared == bucket.as_py())
                 i, j = i[new], j[new]
+                close = [
+                    finely_close(fine[0][i[k : k + CHECKED]], fine[1][j[k : k + CHECKED]]) for k in range(0, len(i), CHECKED)
+                ]
+                close = np.concatenate([np.zeros(0, bool), *close])
+                i, j = i[close], j[close]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.maximum(a[i], b[j])), pa.array(np.minimum(a[i], b[j])), pa.array(estimate[i, j])],
                     names=["a", "b", "estimate"],
@@ -213,7 +243,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     classes = signed.filter("n_shingles > 0").groupBy("set_one", "set_two").agg(F.min("doc_id").alias("class_id"))
     firsts = stored(
         signed.join(classes, ["set_one", "set_two"]).filter("doc_id = class_id")
-        .dropDuplicates(["doc_id"]).select("doc_id", "bands", "bits"),
+        .dropDuplicates(["doc_id"]).select("doc_id", "bands", "bits", "fine"),
         "classes",
     )
     bits = firsts.select("doc_id", "bits")

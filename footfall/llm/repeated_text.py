@@ -22,9 +22,13 @@ PIECE_BYTES = 1 << 20
 COMBINED_BYTES = 24 << 20
 # Bytes of documents for each group of anchors that one task compares.
 GROUP_BYTES = 16 << 20
+# An anchor with this many differing strings in one task, or bytes of them in all, is compared in parts.
+CROWD = 256
+PART_BYTES = 1 << 20
 _BYTE_VALUES = remix(np.arange(1, 257, dtype=np.uint64))
 _BASE = 0x9E3779B97F4A7C15
 _RANGES = "doc_id long, anchor long, start long, size long"
+_COMPARED = f"{_RANGES}, bucket long, windows binary"
 
 
 def _powers(base: int, count: int) -> np.ndarray:
@@ -38,6 +42,12 @@ def _changes(values: np.ndarray) -> np.ndarray:
     return np.r_[True, values[1:] != values[:-1]][: len(values)]
 
 
+def _run_hashes(data: np.ndarray, first: np.ndarray, length: np.ndarray | int) -> np.ndarray:
+    """Hash of the ``length`` bytes from each ``first``, wherever in ``data`` they lie."""
+    sums = np.r_[np.uint64(0), np.cumsum(_BYTE_VALUES[data] * _powers(_BASE, len(data)), dtype=np.uint64)]
+    return (sums[first + length] - sums[first]) * _powers(pow(_BASE, -1, 2**64), len(data))[first]
+
+
 def anchored_strings(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
     """Cut documents, laid end to end in ``data``, into strings that share an anchor.
 
@@ -78,8 +88,7 @@ def anchored_strings(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ..
     size = np.diff(np.r_[first, windows])
     keep = anchors[first] >= 0
     first, size = first[keep], size[keep]
-    sums = np.r_[np.uint64(0), np.cumsum(_BYTE_VALUES[data] * _powers(_BASE, len(data)), dtype=np.uint64)]
-    content = (sums[first + size + LEAST_BYTES - 1] - sums[first]) * _powers(pow(_BASE, -1, 2**64), len(data))[first]
+    content = _run_hashes(data, first, size + LEAST_BYTES - 1)
     return hashes[anchors[first]], remix(content + size.astype(np.uint64)), first, size
 
 
@@ -91,6 +100,17 @@ def _firsts(content: np.ndarray, document: np.ndarray, start: np.ndarray) -> np.
     return first
 
 
+def _crowded(anchor: np.ndarray) -> np.ndarray:
+    """Marks the strings of anchors that have more than `CROWD`, all but two of each anchor."""
+    order = np.argsort(anchor, kind="stable")
+    cuts = np.flatnonzero(_changes(anchor[order]))
+    count = np.diff(np.r_[cuts, len(anchor)])
+    marked = np.zeros(len(anchor), dtype=bool)
+    for start, size in zip(cuts[count > CROWD], count[count > CROWD]):
+        marked[order[start + 2 : start + size]] = True
+    return marked
+
+
 def _string_groups(docs: DataFrame, groups: int) -> DataFrame:
     """Anchored strings of all documents, packed into one row for each task and group."""
 
@@ -117,13 +137,15 @@ def _string_groups(docs: DataFrame, groups: int) -> DataFrame:
             held.clear()
             sizes[1] = 0
             first = _firsts(content, document, start)
-            # Later copies are settled here and only pass through, dealt out by document.
+            anchor = np.where(first, anchor, 0).astype(np.uint64)
+            # Later copies are settled here and only pass through, dealt out by document. So do the
+            # strings of a crowded anchor; the two left tell its group that it has differing strings.
+            rows = np.flatnonzero(first)
+            first[rows[_crowded(anchor[rows])]] = False
             group = (np.where(first, anchor, remix(document.view(np.uint64))) % np.uint64(groups)).astype(np.int64)
             order = np.argsort(group, kind="stable")
             cuts = np.flatnonzero(_changes(group[order]))
-            columns = [
-                np.where(first, anchor, 0).astype(np.uint64), content, document, start.astype("<i4"), size.astype("<i2"), first
-            ]
+            columns = [anchor, content, document, start.astype("<i4"), size.astype("<i2"), first]
             parts = [
                 [column[order[a:b]].tobytes() for a, b in zip(cuts, [*cuts[1:], len(order)])] for column in columns
             ]
@@ -163,7 +185,7 @@ def _ranges(table: pa.Table) -> pa.Table:
     wanted = ~first
     wanted[np.flatnonzero(first)[count[where] > 1]] = True
     return pa.table({
-        "doc_id": document[wanted], "anchor": np.where(first, anchor, 0)[wanted].view(np.int64),
+        "doc_id": document[wanted], "anchor": np.where(still_open & ~first, 0, anchor)[wanted].astype(np.uint64).view(np.int64),
         "start": start[wanted].astype(np.int64), "size": size[wanted].astype(np.int64),
     })
 
@@ -216,8 +238,32 @@ def equal_windows(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return order, np.cumsum(split[:-1])
 
 
-def _later_windows(table: pa.Table) -> pa.Table:
-    """Ranges of windows that equal an earlier window among the strings of a group."""
+def _packed(window: np.ndarray, document: np.ndarray, place: np.ndarray, buckets: int) -> pa.Table:
+    """Windows as one row for each bucket of their hashes."""
+    bucket = (window % np.uint64(buckets)).astype(np.int64)
+    order = np.argsort(bucket, kind="stable")
+    cuts = np.flatnonzero(_changes(bucket[order]))
+    rows = np.stack([window.view(np.int64), document, place], axis=1)[order]
+    nothing = pa.nulls(len(cuts), pa.int64())
+    return pa.table({
+        "doc_id": nothing, "anchor": nothing, "start": nothing, "size": nothing, "bucket": bucket[order][cuts],
+        "windows": pa.array([rows[a:b].tobytes() for a, b in zip(cuts, [*cuts[1:], len(rows)])], pa.binary()),
+    })
+
+
+def _window_ranges(document: np.ndarray, start: np.ndarray, size: np.ndarray) -> pa.Table:
+    return pa.table({
+        "doc_id": document.astype(np.int64), "anchor": np.zeros(len(document), np.int64),
+        "start": start.astype(np.int64), "size": size.astype(np.int64),
+    })
+
+
+def _later_windows(table: pa.Table, buckets: int = 0) -> pa.Table:
+    """Ranges of windows that equal an earlier window among the strings of a group.
+
+    With ``buckets`` the group is a part of a crowded anchor. The earliest of
+    its equal windows are then returned too, to be compared with other parts'.
+    """
     strings = table.column("string").to_pylist()
     document, start = (table.column(name).to_numpy() for name in ("doc_id", "start"))
     data = np.frombuffer(b"".join(strings), dtype=np.uint8)
@@ -227,17 +273,47 @@ def _later_windows(table: pa.Table) -> pa.Table:
     valid = order + LEAST_BYTES <= ends[owner]
     order, interval, owner = order[valid], interval[valid], owner[valid]
     place = start[owner] + order - np.r_[0, ends[:-1]][owner]
-    later = ~_firsts(interval, document[owner], place)
-    at = np.sort(order[later])
-    if not len(at):
-        return pa.table({name: np.zeros(0, np.int64) for name in ("doc_id", "anchor", "start", "size")})
-    owner = np.searchsorted(ends, at, side="right")
-    cuts = np.flatnonzero(np.r_[True, (np.diff(at) != 1) | (np.diff(owner) != 0)])
-    owner = owner[cuts]
-    return pa.table({
-        "doc_id": document[owner], "anchor": np.zeros(len(cuts), np.int64),
-        "start": start[owner] + at[cuts] - np.r_[0, ends[:-1]][owner], "size": np.diff(np.r_[cuts, len(at)]),
-    })
+    first = _firsts(interval, document[owner], place)
+    at = np.sort(order[~first])
+    owners = np.searchsorted(ends, at, side="right")
+    cuts = np.flatnonzero(np.r_[True, (np.diff(at) != 1) | (np.diff(owners) != 0)][: len(at)])
+    owners = owners[cuts]
+    later = _window_ranges(
+        document[owners], start[owners] + at[cuts] - np.r_[0, ends[:-1]][owners], np.diff(np.r_[cuts, len(at)])
+    )
+    later = later.append_column("bucket", pa.nulls(len(later), pa.int64()))
+    later = later.append_column("windows", pa.nulls(len(later), pa.binary()))
+    if not buckets:
+        return later
+    windows = remix(_run_hashes(data, order[first], LEAST_BYTES))
+    return pa.concat_tables([later, _packed(windows, document[owner[first]], place[first], buckets)])
+
+
+def _later_across_parts(table: pa.Table) -> pa.Table:
+    """Windows that equal an earlier one of another part, told by their hashes."""
+    rows = np.frombuffer(b"".join(table.column("windows").to_pylist()), dtype=np.int64).reshape(-1, 3)
+    later = rows[~_firsts(*rows.T)]
+    return _window_ranges(later[:, 1], later[:, 2], np.ones(len(later)))
+
+
+def comparison_parts(ranges: DataFrame, groups: int, part_bytes: int = PART_BYTES) -> DataFrame:
+    """Deal strings (``doc_id, anchor, start, size``) to the ``group`` and ``part`` that compares them.
+
+    All strings of an anchor share a group. An anchor with more than
+    ``part_bytes`` of them has a group of its own, in parts of about that size
+    numbered from 1; part 0 is a whole group.
+    """
+    crowded = (
+        ranges.groupBy("anchor").agg(F.sum(F.col("size") + LEAST_BYTES - 1).alias("bytes")).filter(F.col("bytes") > part_bytes)
+        .select("anchor", F.ceil(F.col("bytes") / part_bytes).alias("parts"))
+    )
+    part = F.pmod(F.xxhash64("doc_id", "start"), F.col("parts")) + 1
+    # There is at most one crowded anchor for each `part_bytes` of strings.
+    return ranges.join(F.broadcast(crowded), "anchor", "left").select(
+        "doc_id", "anchor", "start", "size",
+        F.when(F.col("parts").isNull(), F.pmod("anchor", F.lit(groups))).otherwise(F.col("anchor")).alias("group"),
+        F.coalesce(part, F.lit(0)).cast("long").alias("part"),
+    )
 
 
 def removed_spans(starts: list[int], sizes: list[int]) -> list[tuple[int, int]]:
@@ -262,7 +338,10 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
 
     Strings are filed under anchors that equal strings share. Equal copies are
     settled by their hashes, each task sending one. Only anchors with differing
-    strings need their bytes compared, group by group, by `equal_windows`.
+    strings need their bytes compared, group by group, by `equal_windows`. An
+    anchor in very many differing strings, such as the ends of a passage that
+    many documents quote, is compared in parts, and what is left of each part
+    meets the others' by the hashes of its windows.
 
     A null text counts as empty. An id must stand for one text; a repeated row
     counts as the same document. An empty table gives no rows, and other columns
@@ -280,23 +359,30 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
             rows = []
             for document, text, wanted in zip(*(batch.column(name).to_pylist() for name in ("doc_id", "bytes", "wanted"))):
                 rows += [
-                    (document, x["anchor"], x["start"], text[x["start"] : x["start"] + x["size"] + LEAST_BYTES - 1]) for x in wanted
+                    (document, x["group"], x["part"], x["start"], text[x["start"] : x["start"] + x["size"] + LEAST_BYTES - 1])
+                    for x in wanted
                 ]
-            columns = list(zip(*rows)) or [()] * 4
+            columns = list(zip(*rows)) or [()] * 5
             yield pa.RecordBatch.from_arrays(
-                [*(pa.array(column, pa.int64()) for column in columns[:3]), pa.array(columns[3], pa.binary())],
-                names=["doc_id", "anchor", "start", "string"],
+                [*(pa.array(column, pa.int64()) for column in columns[:4]), pa.array(columns[4], pa.binary())],
+                names=["doc_id", "group", "part", "start", "string"],
             )
 
-    wanted = ranges.filter("anchor != 0").groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "start", "size")).alias("wanted"))
+    def compare(key: tuple, table: pa.Table) -> pa.Table:
+        return _later_windows(table, groups if key[1].as_py() else 0)
+
+    wanted = (
+        comparison_parts(ranges.filter("anchor != 0"), 4 * groups)
+        .groupBy("doc_id").agg(F.collect_list(F.struct("group", "part", "start", "size")).alias("wanted"))
+    )
     compared = stored(
-        texts.join(wanted, "doc_id").mapInArrow(fetch, "doc_id long, anchor long, start long, string binary")
-        .withColumn("group", F.pmod("anchor", F.lit(4 * groups)))
-        .groupBy("group").applyInArrow(_later_windows, _RANGES),
+        texts.join(wanted, "doc_id").mapInArrow(fetch, "doc_id long, group long, part long, start long, string binary")
+        .groupBy("group", "part").applyInArrow(compare, _COMPARED),
         "repeated-ranges",
     )
+    across = compared.filter("windows IS NOT NULL").groupBy("bucket").applyInArrow(_later_across_parts, _RANGES)
     repeated = (
-        ranges.filter("anchor = 0").union(compared).groupBy("doc_id")
+        ranges.filter("anchor = 0").union(compared.filter("windows IS NULL").select(ranges.columns)).union(across).groupBy("doc_id")
         .agg(F.collect_list(F.struct("start", "size")).alias("repeated"))
     )
 

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import string
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -30,14 +34,27 @@ NOTICES = (
     ("cc-by", "this work is licensed under a creative commons attribution 4 0 international license"),
     ("cc-by-sa", "this work is licensed under a creative commons attribution sharealike 4 0 international license"),
     ("cc-by-nc", "this work is licensed under a creative commons attribution noncommercial 4 0 international license"),
+    ("cc-by-nc-sa", "this work is licensed under a creative commons attribution noncommercial sharealike 4 0 international "
+    "license"),
+    ("cc-by-nd", "this work is licensed under a creative commons attribution noderivatives 4 0 international license"),
+    ("cc-by-nc-nd", "this work is licensed under a creative commons attribution noncommercial noderivatives 4 0 "
+    "international license"),
+    ("lgpl", "this program is free software you can redistribute it and or modify it under the terms of the gnu "
+    "lesser general public license as published by the free software foundation"),
+    ("agpl", "this program is free software you can redistribute it and or modify it under the terms of the gnu "
+    "affero general public license as published by the free software foundation"),
     ("unlicense", "this is free and unencumbered software released into the public domain"),
 )
+# Words, written without spaces, that tell licenses with otherwise equal notices apart.
+TELLING = ("noncommercial", "sharealike", "noderiv", "lessergeneral", "afferogeneral")
 SEPARATORS = "[\\x00-\\x2F\\x3A-\\x60\\x7B-\\x7F]+"
 GRAM = 3
 # Diagonals this close belong to one notice with words added or left out.
 NEAR = 4
-# Share of a notice's word runs that a text must hold.
+# Share of a notice's word runs that a text must hold, and of its words that must then agree in order.
 LEAST_SHARE = 0.6
+# One character for each place of a notice, after one for words that it does not have.
+PLACES = "-" + string.ascii_letters + string.digits
 
 
 def _words(text: Column) -> Column:
@@ -52,7 +69,10 @@ def _grams(words: Column) -> Column:
 
 
 def _templates(spark: SparkSession) -> DataFrame:
-    """``template, label, exact, grams, gram, place``: each place of each template."""
+    """``template, label, exact, notice, grams, gram, place, before``: each place of each template.
+
+    ``notice`` has all words of the template, ``before`` is the one before the place.
+    """
     rows = [(label, text, True) for label, text in PHRASES.items()] + [(label, text, False) for label, text in NOTICES]
     listed = F.array(*(
         F.struct(F.lit(i).alias("template"), F.lit(label).alias("label"), F.lit(exact).alias("exact"), F.lit(text).alias("text"))
@@ -60,8 +80,41 @@ def _templates(spark: SparkSession) -> DataFrame:
     ))
     return (
         spark.range(1).select(F.inline(listed))
-        .select("template", "label", "exact", _grams(_words(F.col("text"))).alias("hashes"))
-        .select("template", "label", "exact", F.size("hashes").alias("grams"), F.posexplode("hashes").alias("place", "gram"))
+        .withColumn("notice", _words(F.col("text"))).withColumn("hashes", _grams(F.col("notice")))
+        .select("template", "label", "exact", "notice", F.size("hashes").alias("grams"), F.posexplode("hashes").alias("place", "gram"))
+        .withColumn("before", F.when(F.col("place") > 0, F.get("notice", F.col("place") - 1)))
+    )
+
+
+def _likeness(words: Column, notice: Column) -> Column:
+    """Share of words that need no edit to turn ``words`` into ``notice``."""
+
+    def places(of: Column) -> Column:
+        return F.array_join(F.transform(
+            of, lambda word: F.substring(F.lit(PLACES), F.array_position(notice, word).cast("int") + 1, F.lit(1))
+        ), "")
+
+    return 1 - F.levenshtein(places(words), places(notice)) / F.greatest(F.size(words), F.size(notice))
+
+
+def _tells_same(words: Column, notice: Column) -> Column:
+    """Whether both have the same of the words that tell licenses apart."""
+    return reduce(and_, (
+        F.contains(F.array_join(words, ""), F.lit(word)) == F.contains(F.array_join(notice, ""), F.lit(word)) for word in TELLING
+    ))
+
+
+def _best_of_overlapping(notices: DataFrame) -> DataFrame:
+    """Leaves out each notice that overlaps one more like its template."""
+
+    def beaten(one: Column, other: Column) -> Column:
+        overlap = (other["start"] < one["last"] + GRAM) & (one["start"] < other["last"] + GRAM)
+        return overlap & (F.struct(other["alike"], other["template"]) > F.struct(one["alike"], one["template"]))
+
+    found = F.collect_list(F.struct("template", "label", "start", "last", "share", "alike")).alias("found")
+    return notices.groupBy("doc_id", "content").agg(found).select(
+        "doc_id", "content",
+        F.inline(F.filter("found", lambda one: ~F.exists("found", lambda other: beaten(one, other)))),
     )
 
 
@@ -76,19 +129,32 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
 
     Each run of three words is joined to the templates' runs. Matches vote for
     the offset between text and template, offsets next to each other are merged,
-    and a notice counts when enough of its runs lie in a span of about its size.
+    and a span of about the notice's size that holds enough of its runs is a
+    candidate. Its words are then compared with the notice's, and of candidates
+    that overlap the one most like its notice counts.
 
     Null and empty texts have no words and no labels. Repeated rows are scanned
     each, an empty table gives no rows, and other columns are ignored.
     """
     # The text's hash keeps rows apart that share an id.
     texts = docs.select("doc_id", F.xxhash64("text").alias("content"), _words(whole_text()).alias("words"))
-    runs = texts.select("doc_id", "content", F.posexplode(_grams(F.col("words"))).alias("word", "gram"))
+    runs = texts.select("doc_id", "content", "words", F.posexplode(_grams(F.col("words"))).alias("word", "gram"))
+    # Where a stretch of matches begins, the words around it come along, to be compared.
+    begins = ~F.col("exact") & ~F.get("words", F.col("word") - 1).eqNullSafe(F.col("before"))
+    origin = F.greatest(F.col("word") - F.col("place") - NEAR, F.lit(0))
+    around = F.struct(origin.alias("origin"), F.slice("words", origin + 1, 2 * F.col("grams") + 4 * NEAR).alias("words"))
     offsets = (
-        # The templates are constants of this module, about 200 rows.
+        # The templates are constants of this module, about 300 rows.
         runs.join(F.broadcast(_templates(docs.sparkSession)), "gram")
-        .groupBy("doc_id", "content", "template", "label", "exact", "grams", (F.col("word") - F.col("place")).alias("offset"))
-        .agg(F.count_distinct("place").alias("votes"), F.min("word").alias("first"), F.max("word").alias("last"))
+        .select(
+            "doc_id", "content", "template", "label", "exact", "notice", "grams", "place", "word",
+            F.when((F.col("place") == 0) | begins, around).alias("around"),
+        )
+        .groupBy("doc_id", "content", "template", "label", "exact", "notice", "grams", (F.col("word") - F.col("place")).alias("offset"))
+        .agg(
+            F.count_distinct("place").alias("votes"), F.min("word").alias("first"), F.max("word").alias("last"),
+            F.min("around").alias("around"),
+        )
     )
     phrases = offsets.filter("exact AND votes = grams").select(
         "doc_id", "content", "label", "exact", F.col("offset").alias("start"), F.lit(1.0).alias("share")
@@ -97,13 +163,22 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     notices = (
         offsets.filter("NOT exact")
         .withColumn("new", (F.col("offset") - F.lag("offset", 1, -1_000_000).over(order) > NEAR).cast("int"))
-        .withColumn("notice", F.sum("new").over(order))
-        .groupBy("doc_id", "content", "template", "label", "grams", "notice")
-        .agg(F.sum("votes").alias("votes"), F.min("first").alias("start"), F.max("last").alias("last"))
+        .withColumn("group", F.sum("new").over(order))
+        .groupBy("doc_id", "content", "template", "label", "notice", "grams", "group")
+        .agg(
+            F.sum("votes").alias("votes"), F.min("first").alias("start"), F.max("last").alias("last"),
+            F.min("around").alias("around"),
+        )
         .withColumn("share", F.least(F.lit(1.0), F.col("votes") / F.col("grams")))
         .filter((F.col("share") >= LEAST_SHARE) & (F.col("last") - F.col("start") < 2 * F.col("grams")))
-        .select("doc_id", "content", "label", F.lit(False).alias("exact"), "start", "share")
     )
+    begin, size = F.col("start") - F.col("around.origin") + 1, F.col("last") - F.col("start") + GRAM
+    compared = (
+        notices.withColumn("alike", _likeness(F.slice("around.words", begin, size), F.col("notice")))
+        # A telling word may follow the last run that matches.
+        .filter((F.col("alike") >= LEAST_SHARE) & _tells_same(F.slice("around.words", begin, size + NEAR), F.col("notice")))
+    )
+    notices = _best_of_overlapping(compared).select("doc_id", "content", "label", F.lit(False).alias("exact"), "start", "share")
     start = F.when(F.col("exact"), F.col("start")).cast("long")
     found = phrases.union(notices).groupBy("doc_id", "content").agg(
         F.count_if("exact").alias("n_base"), F.min(start).alias("first_word"), F.max(start).alias("last_word"),

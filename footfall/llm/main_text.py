@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
@@ -16,7 +17,7 @@ from footfall.llm.text_tools import texts_of, whole_text
 
 # Elements whose text is never part of an article.
 SKIPPED = frozenset((
-    "script style noscript template head title nav header footer aside form button select textarea "
+    "script style noscript template head title nav header footer aside button select textarea "
     "option iframe svg canvas object dialog menu"
 ).split())
 # Elements that start a new line of text.
@@ -24,26 +25,34 @@ BLOCKS = frozenset((
     "address article aside blockquote body br caption center dd details div dl dt fieldset figcaption figure "
     "footer form h1 h2 h3 h4 h5 h6 header hr html li main nav ol p pre section table tbody td tfoot th thead tr ul"
 ).split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Words in a class, id or role that mark page furniture.
 FURNITURE = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|cookies?|consent|disqus|footer|header|masthead|"
+    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|cookies?|consent|disqus|footer|masthead|"
     r"menu|modal|nav|navbar|navigation|newsletter|notice|pager|pagination|popup|promo\w*|related|search|share|"
     r"sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])", re.IGNORECASE)
+# A header is furniture too, but not that of an article, which holds its title.
+HEADER = re.compile(r"(?:^|[\s_-])header(?:$|[\s_-])", re.IGNORECASE)
+TITLED = re.compile(r"(?:^|[\s_-])(?:article|content|entry|post|story)[_-]+header(?:$|[\s_-])", re.IGNORECASE)
 SPACE = re.compile(r"\s+")
 # Width, in lines, of the smoothing, and the share of the mean ratio that content lines reach.
 SIGMA = 1.5
 SHARE = 0.5
+# What a line's smoothed ratio is multiplied by inside an article, and inside page furniture.
+ARTICLE_WEIGHT, FURNITURE_WEIGHT = 3.0, 0.1
 
 
 @dataclass
 class Line:
-    """One line of text with the tags around it and the article it belongs to, if any."""
+    """One line of text with the tags around it, and the article and furniture it lies in, if any."""
 
     parts: list[str] = field(default_factory=list)
     tags: int = 1
     linked: int = 0
-    article: bool = False
+    heading: bool = False
+    article: int = 0
+    furniture: tuple[int, ...] = ()
 
     @property
     def text(self) -> str:
@@ -58,13 +67,23 @@ class LineReader(HTMLParser):
         self.lines = [Line()]
         self._open: list[str] = []
         self._skip_from: int | None = None
-        self._articles = 0
+        # Numbers of the open articles, and depth and number of the open furniture.
+        self._articles: list[int] = []
+        self._furniture: list[tuple[int, int]] = []
+        self._count = 0
         self._links = 0
 
     def _break(self) -> None:
         if self.lines[-1].parts:
             self.lines.append(Line())
 
+    def _marks_furniture(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
+        if tag in ("article", "main", "body", "html"):
+            return False
+        marks = " ".join(value for name, value in attrs if value and name in ("class", "id", "role"))
+        header = HEADER.search(marks) and not self._articles and not TITLED.search(marks)
+        return tag == "form" or bool(header or FURNITURE.search(TITLED.sub(" ", marks)))
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if self._skip_from is None:
             if tag in BLOCKS:
@@ -75,14 +94,14 @@ class LineReader(HTMLParser):
         self._open.append(tag)
         if self._skip_from is not None:
             return
-        marks = " ".join(value for name, value in attrs if value and name in ("class", "id", "role"))
-        inside = tag in ("article", "main", "body", "html")
         # A header inside an article holds its title.
-        if (tag in SKIPPED and not (tag == "header" and self._articles)) or (
-            marks and not inside and FURNITURE.search(marks)
-        ):
+        if tag in SKIPPED and not (tag == "header" and self._articles):
             self._skip_from = len(self._open)
-        self._articles += tag in ("article", "main")
+        self._count += 1
+        if tag in ("article", "main"):
+            self._articles.append(self._count)
+        if self._marks_furniture(tag, attrs):
+            self._furniture.append((len(self._open), self._count))
         self._links += tag == "a"
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -98,7 +117,10 @@ class LineReader(HTMLParser):
         while True:
             last = self._open.pop()
             if self._skip_from is None:
-                self._articles -= last in ("article", "main")
+                if last in ("article", "main"):
+                    self._articles.pop()
+                if self._furniture and self._furniture[-1][0] > len(self._open):
+                    self._furniture.pop()
                 self._links -= last == "a"
             elif len(self._open) < self._skip_from:
                 self._skip_from = None
@@ -113,31 +135,58 @@ class LineReader(HTMLParser):
         if self._skip_from is None:
             line = self.lines[-1]
             line.parts.append(data)
-            line.article |= self._articles > 0
+            if data.strip():
+                line.heading |= not HEADINGS.isdisjoint(self._open[-3:])
+                line.article = line.article or (self._articles[-1] if self._articles else 0)
+                line.furniture = line.furniture or tuple(number for _, number in self._furniture)
             line.linked += len(data) if self._links > 0 else 0
 
 
+def _weights(lines: list[Line]) -> np.ndarray:
+    """What the markup around each line says for it or against it.
+
+    Furniture that holds half of the page's text or more is a wrapper and counts
+    for nothing, except a single line beside an article.
+    """
+    held: Counter[int] = Counter()
+    count: Counter[int] = Counter()
+    for line in lines:
+        held.update(dict.fromkeys(line.furniture, len(line.text)))
+        count.update(line.furniture)
+    half = sum(len(line.text) for line in lines) / 2
+    marked = any(line.article for line in lines)
+    wrappers = {number for number, size in held.items() if size >= half and (count[number] > 1 or not marked)}
+    return np.array([
+        FURNITURE_WEIGHT if not wrappers.issuperset(line.furniture) else ARTICLE_WEIGHT if line.article else 1.0
+        for line in lines
+    ])
+
+
 def content_lines(lines: list[Line]) -> list[str]:
     """Texts of the lines that belong to the main text.
 
-    Where the page marks an article, its lines are the region. Elsewhere each
-    line's ratio of unlinked characters to tags is smoothed over its neighbours
-    by a Gaussian, and lines from a share of the mean on form the region. The
-    smoothing carries short paragraphs between long ones.
+    Each line's ratio of unlinked characters to tags is smoothed over its
+    neighbours by a Gaussian and weighted by the markup around the line. Lines
+    from a share of the mean on form the region. The smoothing carries short
+    paragraphs between long ones. An article with such a line brings its other
+    lines, however short, and a heading goes with the line after it.
     """
     lines = [line for line in lines if line.text]
-    marked = [line for line in lines if line.article]
-    if marked or not lines:
-        return [line.text for line in marked]
+    if not lines:
+        return []
     ratios = np.array([max(len(line.text) - line.linked, 0) / line.tags for line in lines])
     reach = np.arange(-4, 5)
     kernel = np.exp(-(reach**2) / (2 * SIGMA**2))
-    smooth = np.convolve(ratios, kernel, "same" if len(ratios) >= len(kernel) else "full")
-    weight = np.convolve(np.ones_like(ratios), kernel, "same" if len(ratios) >= len(kernel) else "full")
-    if len(ratios) < len(kernel):
-        smooth, weight = (x[4 : 4 + len(ratios)] for x in (smooth, weight))
-    smooth = smooth / weight
-    return [line.text for line, value, own in zip(lines, smooth, ratios) if value >= SHARE * smooth.mean() and own > 0]
+    smooth = np.convolve(ratios, kernel)[4:-4] / np.convolve(np.ones_like(ratios), kernel)[4:-4]
+    weights = _weights(lines)
+    # Long neighbours say nothing for a line of furniture.
+    smooth = np.where(weights < 1, np.minimum(smooth, ratios), smooth)
+    chosen = (smooth * weights >= SHARE * smooth.mean()) & (ratios > 0)
+    articles = np.array([line.article for line in lines])
+    chosen |= (articles > 0) & np.isin(articles, articles[chosen]) & (weights >= 1)
+    for place in range(len(lines) - 2, -1, -1):
+        chosen[place] |= lines[place].heading and chosen[place + 1] and weights[place] >= 1
+    return [line.text for line, kept in zip(lines, chosen) if kept]
 
 
 def main_text(html: str) -> str:

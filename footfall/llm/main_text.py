@@ -27,9 +27,11 @@ BLOCKS = frozenset((
 ).split())
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-# Words in a class, id or role that mark page furniture.
+# Elements that may stand in a page's head. Any other one ends it, also without an end tag.
+HEAD = frozenset("base link meta noscript script style template title".split())
+# Words in a class, id or role that mark page furniture, unless they tell what a wrapper has.
 FURNITURE = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|cookies?|consent|disqus|footer|masthead|"
+    r"(?:^|[\s_-])(?<!\bhas-)(?<!\bwith-)(?<!\bno-)(?:ads?|advert\w*|banner|breadcrumbs?|comments?|cookies?|consent|disqus|footer|masthead|"
     r"menu|modal|nav|navbar|navigation|newsletter|notice|pager|pagination|popup|promo\w*|related|search|share|"
     r"sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])", re.IGNORECASE)
 # A header is furniture too, but not that of an article, which holds its title.
@@ -85,6 +87,8 @@ class LineReader(HTMLParser):
         return tag == "form" or bool(header or FURNITURE.search(TITLED.sub(" ", marks)))
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if self._open and self._open[-1] == "head" and tag not in HEAD:
+            self.handle_endtag("head")
         if self._skip_from is None:
             if tag in BLOCKS:
                 self._break()

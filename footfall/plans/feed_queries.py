@@ -289,7 +289,20 @@ def daily_region_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     return I.write_invocation_outputs(spark, *_invocation_tables(spark, tables_dir), output_root=out)
 
 
+def refresh_stale_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the reports that later files changed once more; return the figures that changed."""
+    out = scratch_path(spark, "refreshed-reports")
+    return I.refresh_stale_reports(spark, *_invocation_tables(spark, tables_dir), output_root=out)
+
+
+def report_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """In how many current reports each file's records stand."""
+    return I.report_coverage(*_invocation_tables(spark, tables_dir))
+
+
 __all__ = [
+    "refresh_stale_reports",
+    "report_coverage",
     "sender_region_metrics",
     "late_lines_by_day",
     "store_activity",

@@ -78,3 +78,41 @@ SELECT invocation_id,
          || chr(9) || 'Average Daily Visitors: ' || (cents // 100) || '.'
          || lpad(CAST(cents % 100 AS VARCHAR), 2, '0') AS value
 FROM inv_metrics"""
+
+
+_CURRENT_REPORTS_CTES = """,
+current_reports AS (
+  SELECT regexp_replace(output_path, '/$', '') AS output_path, invocation_id, submitted_at, rx
+  FROM checked WHERE status = 'ok'
+  QUALIFY row_number() OVER (
+    PARTITION BY regexp_replace(output_path, '/$', '') ORDER BY submitted_at DESC, invocation_id DESC
+  ) = 1
+)
+"""
+
+STALE_REPORT_FIGURES_SQL = CLASSIFIED_LINES_CTE + _INVOCATION_CTES + _CURRENT_REPORTS_CTES + """,
+figures AS (
+  SELECT r.output_path, r.invocation_id, l.region,
+         CAST(coalesce(SUM(l.v) FILTER (WHERE f.received_at <= r.submitted_at), 0) AS BIGINT) AS old_total_visitors,
+         CAST(SUM(l.v) AS BIGINT) AS new_total_visitors,
+         COUNT(*) FILTER (WHERE f.received_at <= r.submitted_at) AS old_store_count,
+         COUNT(*) AS new_store_count
+  FROM current_reports r
+  JOIN feed_files f ON regexp_full_match(f.folder, r.rx)
+  JOIN classified l USING (file_id)
+  WHERE l.status = 'valid'
+  GROUP BY 1, 2, 3
+)
+SELECT * FROM figures WHERE old_store_count <> new_store_count OR old_total_visitors <> new_total_visitors"""
+
+FILE_COVERAGE_SQL = CLASSIFIED_LINES_CTE + _INVOCATION_CTES + _CURRENT_REPORTS_CTES + """,
+held AS (
+  SELECT f.file_id, COUNT(*) AS reports
+  FROM current_reports r JOIN feed_files f
+    ON regexp_full_match(f.folder, r.rx) AND f.received_at <= r.submitted_at
+  GROUP BY f.file_id
+)
+SELECT l.file_id, COUNT(*) AS records, CAST(SUM(l.v) AS BIGINT) AS total_visitors,
+       any_value(coalesce(h.reports, 0)) AS reports
+FROM classified l LEFT JOIN held h USING (file_id)
+WHERE l.status = 'valid' GROUP BY l.file_id"""

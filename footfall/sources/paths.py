@@ -47,6 +47,19 @@ class FileSystemView:
         jpath = self._path(path)
         return bool(self._fs(jpath).exists(jpath))
 
+    def move(self, source: str, target: str) -> None:
+        """Move a folder to a path that does not exist yet, making the folders above it."""
+        jsource, jtarget = self._path(source), self._path(target)
+        fs = self._fs(jtarget)
+        fs.mkdirs(jtarget.getParent())
+        if not fs.rename(jsource, jtarget):
+            raise OSError(f"could not move {source} to {target}")
+
+    def remove_own(self, path: str) -> None:
+        """Remove a folder that the calling function made itself in the same run."""
+        jpath = self._path(path)
+        self._fs(jpath).delete(jpath, True)
+
 
 def _contains(outer: str, inner: str) -> bool:
     outer = outer.rstrip("/")

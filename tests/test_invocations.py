@@ -4,7 +4,9 @@ writes each start's output."""
 from __future__ import annotations
 
 import datetime as dt
+import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from footfall.plans import invocations as I
@@ -108,3 +110,57 @@ def test_replay_writes_each_output_once(spark, workdir):
     counters = spark.read.parquet(I.counters_path(root))
     assert counters.count() == 5
     assert counters.where(F.col("invocation_id") == 11).first().records_skipped == 1
+
+
+def report(spark, root, path):
+    return {r.value.split("\t")[0]: r.value.split("\t")[1:3] for r in I.read_invocation_output(spark, root, path).collect()}
+
+
+def test_reports_lie_at_their_output_paths_and_are_replaced(spark, workdir):
+    starts, files, lines = tables(spark)
+    root = workdir / "replay"
+    I.write_invocation_outputs(spark, starts, files, lines, str(root))
+    assert sorted(p.name for p in (root / "out" / "y").glob("route=*")) == ["route=0", "route=1"]
+    assert "South\t" in next((root / "out" / "y" / "route=1").glob("part-*")).read_text()
+    I.write_invocation_outputs(spark, starts, files, lines.where("line_id <> 102"), str(root))
+    assert [p.name for p in (root / "out" / "y").glob("route=*")] == ["route=0"]
+
+
+def test_only_stale_reports_are_written_again(spark, workdir):
+    starts, files, lines = tables(spark)
+    root = workdir / "replay"
+    I.write_invocation_outputs(spark, starts, files, lines, str(root))
+    before = {path: os.stat(path).st_mtime_ns for name in ("x", "v", "w") for path in (root / "out" / name).rglob("part-*")}
+    # Files made up for the test that came after every start: one in a folder already read, one in a folder of its own.
+    late = spark.createDataFrame(
+        [(6, "landing/a/2024-01-03/s5.csv", "landing/a/2024-01-03", at(40)), (7, "landing/a/2024-01-04/s6.csv", "landing/a/2024-01-04", at(41))],
+        files.schema,
+    )
+    more = spark.createDataFrame([(107, 6, 1, "S7,South,1,4,2020-01-01"), (108, 7, 1, "S8,West,0,4,2020-01-01")], lines.schema)
+    out_v = starts.where("invocation_id <> 19")
+    changed = I.refresh_stale_reports(spark, out_v, files.union(late), lines.union(more), str(root)).collect()
+    assert sorted(tuple(row) for row in changed) == [
+        ("out/y", 11, "South", 20, 21, 1, 2),
+        ("out/y", 11, "West", 0, 0, 0, 1),
+    ]
+    assert report(spark, str(root), "out/y") == {
+        "North": ["Total Visitors: 10", "Stores: 1"],
+        "South": ["Total Visitors: 21", "Stores: 2"],
+        "West": ["Total Visitors: 0", "Stores: 1"],
+    }
+    assert before and before == {path: os.stat(path).st_mtime_ns for path in before}
+
+
+def test_coverage_counts_current_reports_only(spark):
+    starts, files, lines = tables(spark)
+    found = {row.file_id: tuple(row)[1:] for row in I.report_coverage(starts, files, lines).collect()}
+    # File 1 stands in out/x (whose first start was replaced) and out/y, file 2 in out/y and out/v.
+    assert found == {1: (1, 10, 2), 2: (1, 20, 2), 4: (1, 5, 1), 5: (1, 7, 1)}
+
+
+def test_outputs_cannot_leave_the_root(spark, workdir):
+    starts, files, lines = tables(spark)
+    escaping = starts.where("invocation_id = 10").withColumn("args", F.array(F.get("args", 0), F.lit("../elsewhere")))
+    with pytest.raises(ValueError, match="elsewhere"):
+        I.write_invocation_outputs(spark, escaping, files, lines, str(workdir / "replay"))
+    assert not (workdir / "elsewhere").exists()

@@ -46,6 +46,8 @@ CASES = {
     "check_invocations": (fq.check_invocations, inv_sql.INVOCATION_STATUS_SQL),
     "invocation_counters": (fq.invocation_counters, inv_sql.INVOCATION_COUNTERS_SQL),
     "daily_region_reports": (fq.daily_region_reports, inv_sql.INVOCATION_REPORTS_SQL),
+    "refresh_stale_reports": (fq.refresh_stale_reports, inv_sql.STALE_REPORT_FIGURES_SQL),
+    "report_coverage": (fq.report_coverage, inv_sql.FILE_COVERAGE_SQL),
     "daily_region_metrics": (fq.daily_region_metrics, sql.DAILY_REGION_METRICS_SQL),
     "redelivery_audit": (fq.redelivery_audit, sql.REDELIVERED_FILE_LINES_SQL),
     "store_activity": (fq.store_activity, sql.STORE_ACTIVITY_SQL),

@@ -9,6 +9,8 @@ store and value) in each task before they are shuffled.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,6 +21,8 @@ from footfall.operators.validate import valid_records
 from footfall.session import bounded_broadcast, checkpoint_root
 
 OUTLIER_FACTOR = 10
+# Sketches of 2^14 registers are off by 0.8 percent as a rule, and by 5 percent hardly ever.
+SKETCH_SIZE = 14
 
 
 def with_business_date(lines: DataFrame, feed_files: DataFrame, how: str = "left") -> DataFrame:
@@ -207,3 +211,41 @@ def store_ranking(classified: DataFrame) -> DataFrame:
         (F.col("place") + F.col("stores_before")).cast("long").alias("position"),
         share.alias("running_share"),
     )
+
+
+def daily_reach(dated: DataFrame) -> DataFrame:
+    """``region, business_date, stores``: a sketch of the stores that reported for each region and day.
+
+    Sketches of single days can be merged, which counts of single days cannot: a
+    store that reports every day is still one store. Lines without a business
+    date are left out.
+    """
+    return (
+        valid_records(dated)
+        .where(F.col("business_date").isNotNull())
+        .groupBy("region", "business_date")
+        .agg(F.hll_sketch_agg("store_id", SKETCH_SIZE).alias("stores"))
+    )
+
+
+def reach_between(daily: DataFrame, first_day: dt.date, last_day: dt.date) -> DataFrame:
+    """About how many different stores reported per region from ``first_day`` to ``last_day``, from daily sketches."""
+    days = daily.where(F.col("business_date").between(first_day, last_day))
+    return days.groupBy("region").agg(F.hll_sketch_estimate(F.hll_union_agg("stores")).cast("double").alias("stores"))
+
+
+def reach_by_day(daily: DataFrame, spans: tuple[int, ...] = (1, 7, 28)) -> DataFrame:
+    """About how many different stores each region had in the days up to and with each reporting day.
+
+    One column ``stores_<n>d`` per span of n calendar days. The window runs over one
+    row per region and day.
+    """
+    day = F.unix_date("business_date")
+    by_region = Window.partitionBy("region").orderBy(day)
+    reach = [
+        F.hll_sketch_estimate(F.hll_union_agg("stores").over(by_region.rangeBetween(1 - span, 0)))
+        .cast("double")
+        .alias(f"stores_{span}d")
+        for span in spans
+    ]
+    return daily.select("region", "business_date", *reach)

@@ -9,9 +9,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from footfall.operators import deliveries as D
 from footfall.operators import stores as S
+from footfall.operators.metrics import summarize_lines
+from footfall.operators.quality import unknown_regions
+from footfall.operators.region_names import likely_regions as nearest_regions
 from footfall.operators.validate import classify_lines
 from footfall.plans.archive import archive_feed_by_day, read_archive
+from footfall.plans.corrected_report import corrected_region_report as write_corrected_report
 from footfall.plans.region_report import run_on_lines
 from footfall.session import scratch_path
 from footfall.sinks.report_writer import write_table
@@ -26,11 +31,14 @@ def _classified(spark: SparkSession, tables_dir: str) -> DataFrame:
     return classify_lines(feed_lines(spark, tables_dir))
 
 
+def _arrived(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Classified lines with their arrival."""
+    return classify_lines(visible_lines(*_tables(spark, tables_dir)).select(*FEED_LINE_COLUMNS, "received_at"))
+
+
 def _dated(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Classified lines with their arrival and the business day of their file."""
-    store_feed, feed_files = _tables(spark, tables_dir)
-    lines = visible_lines(store_feed, feed_files).select(*FEED_LINE_COLUMNS, "received_at")
-    return S.with_business_date(classify_lines(lines), feed_files)
+    return S.with_business_date(_arrived(spark, tables_dir), read_table(spark, tables_dir, "feed_files"))
 
 
 def _kept(spark: SparkSession, frame: DataFrame, label: str) -> DataFrame:
@@ -72,3 +80,31 @@ def archived_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     lines = read_archive(spark, archive)
     run_on_lines(spark, lines, scratch_path(spark, "archive-report"), input_path=archive)
     return lines
+
+
+def store_reach(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Different stores per region over a day, a week and four weeks, from daily sketches kept as a table."""
+    return S.reach_by_day(_kept(spark, S.daily_reach(_dated(spark, tables_dir)), "daily-reach"))
+
+
+def missing_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each sender's runs of days without any valid record."""
+    per_file = summarize_lines(_classified(spark, tables_dir), "file_id")
+    return D.missing_deliveries(per_file, read_table(spark, tables_dir, "feed_files"))
+
+
+def repeated_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Files whose records an earlier file already delivered, declared or not."""
+    copies = D.record_copies(_arrived(spark, tables_dir))
+    return D.repeated_deliveries(copies, read_table(spark, tables_dir, "feed_files"))
+
+
+def likely_regions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The known region that each unknown one most likely means."""
+    return nearest_regions(unknown_regions(_classified(spark, tables_dir)))
+
+
+def corrected_region_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the region report freed of errors; return it beside the plain figures."""
+    classified, feed_files = _arrived(spark, tables_dir), read_table(spark, tables_dir, "feed_files")
+    return write_corrected_report(classified, feed_files, scratch_path(spark, "corrected-report"))

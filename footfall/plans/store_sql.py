@@ -70,3 +70,39 @@ WINDOW ranked AS (PARTITION BY region ORDER BY total_visitors DESC, store_id ROW
 ARCHIVED_LINES_SQL = CLASSIFIED_LINES_CTE + """
 SELECT f.business_date, l.line_id, l.file_id, l.line_no, l.value, timezone('UTC', l.received_at) AS received_at
 FROM feed_lines l LEFT JOIN feed_files f USING (file_id)"""
+
+MISSING_DELIVERY_DAYS_SQL = _DETAILS_CTE + """,
+delivered AS (
+  SELECT DISTINCT regexp_replace(f.folder, '/[^/]*$', '') AS sender, f.business_date AS day
+  FROM details d JOIN feed_files f USING (file_id)
+),
+expected AS (
+  SELECT sender, CAST(unnest(generate_series(MIN(day), (SELECT MAX(day) FROM delivered), INTERVAL 1 DAY)) AS DATE) AS day
+  FROM delivered GROUP BY sender
+),
+missing AS (
+  SELECT sender, day, day - CAST(row_number() OVER (PARTITION BY sender ORDER BY day) AS INTEGER) AS run
+  FROM expected ANTI JOIN delivered USING (sender, day)
+)
+SELECT sender, MIN(day) AS first_day, MAX(day) AS last_day, CAST(COUNT(*) AS INTEGER) AS days
+FROM missing GROUP BY sender, run"""
+
+_REPEATS_CTE = _DETAILS_CTE + """,
+copies AS (
+  SELECT file_id, line, COUNT(DISTINCT line_id) AS n, MIN(received_at) AS arrived FROM details GROUP BY 1, 2
+),
+sizes AS (SELECT file_id, CAST(SUM(n) AS BIGINT) AS records, MIN(arrived) AS arrived FROM copies GROUP BY 1),
+shares AS (
+  SELECT a.file_id, b.file_id AS earlier_file_id, CAST(SUM(least(a.n, b.n)) AS BIGINT) AS shared_records
+  FROM copies a JOIN copies b ON a.line = b.line AND a.file_id <> b.file_id GROUP BY 1, 2
+),
+repeats AS (
+  SELECT o.file_id, o.earlier_file_id, s.records, o.shared_records
+  FROM shares o JOIN sizes s ON s.file_id = o.file_id JOIN sizes e ON e.file_id = o.earlier_file_id
+  WHERE (e.arrived, e.file_id) < (s.arrived, s.file_id) AND 2 * o.shared_records >= least(s.records, e.records)
+  QUALIFY row_number() OVER (PARTITION BY o.file_id ORDER BY o.shared_records DESC, e.arrived, e.file_id) = 1
+)
+"""
+
+REPEATED_FILES_SQL = _REPEATS_CTE + """
+SELECT r.*, f.redelivery_of FROM repeats r LEFT JOIN feed_files f USING (file_id)"""

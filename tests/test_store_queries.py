@@ -14,6 +14,8 @@ CASES = {
     "revenue_by_opening_year": (sq.revenue_by_opening_year, sql.REVENUE_BY_OPENING_YEAR_SQL),
     "visitor_outliers": (sq.visitor_outliers, sql.OUTLYING_RECORDS_SQL),
     "store_ranking": (sq.store_ranking, sql.STORE_RANKING_SQL),
+    "missing_deliveries": (sq.missing_deliveries, sql.MISSING_DELIVERY_DAYS_SQL),
+    "repeated_deliveries": (sq.repeated_deliveries, sql.REPEATED_FILES_SQL),
     "archived_feed": (sq.archived_feed, sql.ARCHIVED_LINES_SQL),
 }
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from footfall.llm.text_tools import ascii_lower, remix, stored, texts_of, whole_text, words_of
+from footfall.llm.text_tools import ascii_lower, hold_caches, remix, stored, texts_of, whole_text, words_of
 
 # Words at the positions marked 1 are hashed, those at 0 may differ.
 SEED_MASKS = ("1110111", "11011011", "110010111")
@@ -31,7 +31,7 @@ class WordHashes(dict):
         return value
 
     def of(self, text: str) -> np.ndarray:
-        if len(self) > 1_000_000:
+        if len(self) > 500_000:
             self.clear()
         words = words_of(ascii_lower(text))
         return np.fromiter(map(self.__getitem__, words), np.uint64, len(words))
@@ -70,6 +70,7 @@ def _passage_seeds(benchmark: DataFrame) -> DataFrame:
     """``item_id, passage`` (word hashes) and ``seeds`` of each distinct passage long enough."""
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hold_caches(_HASHES)
         for batch in batches:
             ids, passages, seeds = [], [], []
             for item, text in zip(batch.column("item_id").to_pylist(), texts_of(batch)):
@@ -130,6 +131,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     reach = longest // 8
 
     def regions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hold_caches(_HASHES)
         known = bits.value
         for batch in batches:
             ids, starts, windows, hits = [], [], [], []

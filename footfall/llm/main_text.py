@@ -29,6 +29,22 @@ HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Elements that may stand in a page's head. Any other one ends it, also without an end tag.
 HEAD = frozenset("base link meta noscript script style template title".split())
+# What a start tag ends where the end tag was left out, and what such an element cannot lie beyond.
+_CELLS, _ROWS = frozenset("td th".split()), frozenset("thead tbody tfoot".split())
+_NO_ITEMS = (BLOCKS | SKIPPED) - frozenset("address dd div dt li p".split())
+IMPLIED_ENDS = {
+    **dict.fromkeys(
+        "address article aside blockquote details div dl fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header hr "
+        "main menu nav ol p pre section table ul".split(),
+        (frozenset(["p"]), SKIPPED | frozenset("caption table td th".split())),
+    ),
+    "li": (frozenset(["li"]), _NO_ITEMS),
+    **dict.fromkeys(("dt", "dd"), (frozenset(("dt", "dd")), _NO_ITEMS)),
+    **dict.fromkeys(("td", "th"), (_CELLS, frozenset(("table", "tr")))),
+    "tr": (_CELLS | {"tr"}, frozenset(["table"])),
+    **dict.fromkeys(_ROWS, (_CELLS | _ROWS | {"tr"}, frozenset(["table"]))),
+    "option": (frozenset(["option"]), frozenset(("datalist", "select"))),
+}
 # Words in a class, id or role that mark page furniture, unless they tell what a wrapper has.
 FURNITURE = re.compile(
     r"(?:^|[\s_-])(?<!\bhas-)(?<!\bwith-)(?<!\bno-)(?:ads?|advert\w*|banner|breadcrumbs?|comments?|cookies?|consent|disqus|footer|masthead|"
@@ -54,7 +70,7 @@ class Line:
     linked: int = 0
     heading: bool = False
     article: int = 0
-    furniture: tuple[int, ...] = ()
+    furniture: int = 0
 
     @property
     def text(self) -> str:
@@ -68,10 +84,13 @@ class LineReader(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.lines = [Line()]
         self._open: list[str] = []
+        self._open_counts: Counter[str] = Counter()
         self._skip_from: int | None = None
         # Numbers of the open articles, and depth and number of the open furniture.
         self._articles: list[int] = []
         self._furniture: list[tuple[int, int]] = []
+        # The furniture that each piece of furniture lies in, 0 for none.
+        self.around: dict[int, int] = {}
         self._count = 0
         self._links = 0
 
@@ -86,9 +105,28 @@ class LineReader(HTMLParser):
         header = HEADER.search(marks) and not self._articles and not TITLED.search(marks)
         return tag == "form" or bool(header or FURNITURE.search(TITLED.sub(" ", marks)))
 
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """Skips ``<![...>``, whatever it says, up to the first '>', as browsers do."""
+        return self.rawdata.find(">", i) + 1 or len(self.rawdata)
+
+    def _end_implied(self, tag: str) -> None:
+        ended, bounds = IMPLIED_ENDS.get(tag, ((), ()))
+        if not any(self._open_counts[name] for name in ended):
+            return
+        outermost = ""
+        for name in reversed(self._open):
+            if name in bounds:
+                break
+            outermost = name if name in ended else outermost
+            if len(ended) == 1 and outermost:
+                break
+        if outermost:
+            self.handle_endtag(outermost)
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if self._open and self._open[-1] == "head" and tag not in HEAD:
             self.handle_endtag("head")
+        self._end_implied(tag)
         if self._skip_from is None:
             if tag in BLOCKS:
                 self._break()
@@ -96,6 +134,7 @@ class LineReader(HTMLParser):
         if tag in VOID:
             return
         self._open.append(tag)
+        self._open_counts[tag] += 1
         if self._skip_from is not None:
             return
         # A header inside an article holds its title.
@@ -105,6 +144,7 @@ class LineReader(HTMLParser):
         if tag in ("article", "main"):
             self._articles.append(self._count)
         if self._marks_furniture(tag, attrs):
+            self.around[self._count] = self._furniture[-1][1] if self._furniture else 0
             self._furniture.append((len(self._open), self._count))
         self._links += tag == "a"
 
@@ -115,11 +155,12 @@ class LineReader(HTMLParser):
             self.handle_endtag(tag)
 
     def handle_endtag(self, tag: str) -> None:
-        if tag not in self._open:
+        if not self._open_counts[tag]:
             return
         # Closing an element also closes what was left open inside it.
         while True:
             last = self._open.pop()
+            self._open_counts[last] -= 1
             if self._skip_from is None:
                 if last in ("article", "main"):
                     self._articles.pop()
@@ -142,11 +183,11 @@ class LineReader(HTMLParser):
             if data.strip():
                 line.heading |= not HEADINGS.isdisjoint(self._open[-3:])
                 line.article = line.article or (self._articles[-1] if self._articles else 0)
-                line.furniture = line.furniture or tuple(number for _, number in self._furniture)
+                line.furniture = line.furniture or (self._furniture[-1][1] if self._furniture else 0)
             line.linked += len(data) if self._links > 0 else 0
 
 
-def _weights(lines: list[Line]) -> np.ndarray:
+def _weights(lines: list[Line], around: dict[int, int]) -> np.ndarray:
     """What the markup around each line says for it or against it.
 
     Furniture that holds half of the page's text or more is a wrapper and counts
@@ -155,19 +196,24 @@ def _weights(lines: list[Line]) -> np.ndarray:
     held: Counter[int] = Counter()
     count: Counter[int] = Counter()
     for line in lines:
-        held.update(dict.fromkeys(line.furniture, len(line.text)))
-        count.update(line.furniture)
+        held[line.furniture] += len(line.text)
+        count[line.furniture] += 1
+    # Inner furniture has higher numbers than what it lies in, and adds to it.
+    for number in reversed(around):
+        held[around[number]] += held[number]
+        count[around[number]] += count[number]
     half = sum(len(line.text) for line in lines) / 2
     marked = any(line.article for line in lines)
-    wrappers = {number for number, size in held.items() if size >= half and (count[number] > 1 or not marked)}
+    wraps = {0: True}
+    for number, outer in around.items():
+        wraps[number] = wraps[outer] and held[number] >= half and (count[number] > 1 or not marked)
     return np.array([
-        FURNITURE_WEIGHT if not wrappers.issuperset(line.furniture) else ARTICLE_WEIGHT if line.article else 1.0
-        for line in lines
+        FURNITURE_WEIGHT if not wraps[line.furniture] else ARTICLE_WEIGHT if line.article else 1.0 for line in lines
     ])
 
 
-def content_lines(lines: list[Line]) -> list[str]:
-    """Texts of the lines that belong to the main text.
+def content_lines(lines: list[Line], around: dict[int, int]) -> list[str]:
+    """Texts of the lines that belong to the main text; ``around`` nests the furniture they lie in.
 
     Each line's ratio of unlinked characters to tags is smoothed over its
     neighbours by a Gaussian and weighted by the markup around the line. Lines
@@ -182,7 +228,7 @@ def content_lines(lines: list[Line]) -> list[str]:
     reach = np.arange(-4, 5)
     kernel = np.exp(-(reach**2) / (2 * SIGMA**2))
     smooth = np.convolve(ratios, kernel)[4:-4] / np.convolve(np.ones_like(ratios), kernel)[4:-4]
-    weights = _weights(lines)
+    weights = _weights(lines, around)
     # Long neighbours say nothing for a line of furniture.
     smooth = np.where(weights < 1, np.minimum(smooth, ratios), smooth)
     chosen = (smooth * weights >= SHARE * smooth.mean()) & (ratios > 0)
@@ -198,7 +244,7 @@ def main_text(html: str) -> str:
     reader = LineReader()
     reader.feed(html)
     reader.close()
-    return " ".join(content_lines(reader.lines))
+    return " ".join(content_lines(reader.lines, reader.around))
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from footfall.llm.components import connected_components
-from footfall.llm.text_tools import ascii_lower, remix, stored, texts_of, whole_text, words_of
+from footfall.llm.text_tools import ascii_lower, hold_caches, remix, stored, texts_of, whole_text, words_of
 
 SHINGLE_WORDS = 5
 # Two documents are linked when their shingle sets overlap by this many hundredths.
@@ -43,7 +43,7 @@ def shingles(text: str) -> np.ndarray:
 
     A shorter text is one shingle, a text without words has none.
     """
-    if len(_WORDS) > 1_000_000:
+    if len(_WORDS) > 500_000:
         _WORDS.clear()
     words = words_of(ascii_lower(text))
     hashes = np.fromiter(map(_WORDS.__getitem__, words), np.uint64, len(words))
@@ -118,6 +118,7 @@ def _signatures(docs: DataFrame) -> DataFrame:
     """``doc_id, n_shingles``, two hashes of the whole set, ``bands``, ``bits`` and ``fine`` of each row."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hold_caches(_WORDS)
         for batch in batches:
             sizes, ones, twos, bands, bits, fine = [], [], [], [], [], []
             for text in texts_of(batch):

@@ -13,7 +13,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footfall.llm.text_tools import PieceCache, load_tokenizer, run_encoder, texts_of, whole_text
+from footfall.llm.text_tools import PieceCache, hold_caches, load_tokenizer, run_encoder, texts_of, whole_text
 
 SEQUENCE_TOKENS = 1024
 END_OF_TEXT = 0
@@ -158,6 +158,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, width: int = SEQUENCE_T
                 [pa.array(list(c), f.type) for c, f in zip(columns, PIECE_SCHEMA)], schema=PIECE_SCHEMA
             )
 
+        hold_caches(*_pieces(tokenizer_path))
         for batch in batches:
             for first in range(0, batch.num_rows, 256):
                 part = batch.slice(first, 256)

@@ -93,10 +93,12 @@ def anchored_strings(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ..
 
 
 def _firsts(content: np.ndarray, document: np.ndarray, start: np.ndarray) -> np.ndarray:
-    """Marks the earliest of each content."""
+    """Marks the earliest place of each content, as often as a repeated row lists it."""
     order = np.lexsort((start, document, content))
+    new = _changes(content[order])
+    earliest = order[new][np.cumsum(new) - 1]
     first = np.zeros(len(content), dtype=bool)
-    first[order[_changes(content[order])]] = True
+    first[order] = (document[order] == document[earliest]) & (start[order] == start[earliest])
     return first
 
 

@@ -86,6 +86,21 @@ def run_encoder(tokenizer: Tokenizer) -> Callable[[str], list[int]]:
     return encode
 
 
+_HELD: list[dict] = []
+
+
+def hold_caches(*caches: dict) -> None:
+    """Empty the word caches that other operators left in this Python worker.
+
+    Spark reuses its workers from job to job, so the caches of a whole chain of operators
+    would otherwise add up. Emptying one changes no result.
+    """
+    for held in _HELD:
+        if not any(held is cache for cache in caches):
+            held.clear()
+    _HELD[:] = caches
+
+
 class PieceCache(dict):
     """Remembers what ``encode`` gives for a piece of text.
 
@@ -94,7 +109,7 @@ class PieceCache(dict):
     bounds its memory and changes no result.
     """
 
-    def __init__(self, encode: Callable[[str], Any], limit: int = 1_000_000):
+    def __init__(self, encode: Callable[[str], Any], limit: int = 500_000):
         super().__init__()
         self._encode = encode
         self._limit = limit
@@ -114,10 +129,13 @@ class PieceCache(dict):
         self[piece] = value
         return value
 
+    def clear(self) -> None:
+        super().clear()
+        self._endings.clear()
+
     def trim(self) -> None:
         if len(self) + len(self._endings) > self._limit:
             self.clear()
-            self._endings.clear()
 
 
 def arrow_rows(function: Callable[[pa.RecordBatch], pa.RecordBatch]) -> Callable:

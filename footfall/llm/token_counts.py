@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.llm.text_tools import PieceCache, load_tokenizer, run_encoder, texts_of, whole_text
+from footfall.llm.text_tools import PieceCache, hold_caches, load_tokenizer, run_encoder, texts_of, whole_text
 
 CACHE_SCHEMA = "digest string, tokenizer string, n_tokens long"
 BATCH_ROWS = 256
@@ -82,6 +82,7 @@ def document_token_counts(
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        hold_caches(_counts(tokenizer_path))
         for batch in batches:
             for first in range(0, batch.num_rows, BATCH_ROWS):
                 part = batch.slice(first, BATCH_ROWS)

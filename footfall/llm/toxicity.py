@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footfall.llm.text_tools import ascii_lower, texts_of, whole_text
+from footfall.llm.text_tools import ascii_lower, hold_caches, texts_of, whole_text
 
 BUCKETS = 1 << 17
 DIMENSIONS = 8
@@ -41,7 +41,7 @@ def subwords(word: str) -> list[int]:
 class WordLogits(dict):
     """Each word's logit: the mean weight of its subwords. Emptied when it grows past ``limit``."""
 
-    def __init__(self, weights: np.ndarray, limit: int = 1_500_000):
+    def __init__(self, weights: np.ndarray, limit: int = 500_000):
         super().__init__()
         self._weights = weights.tolist()
         self._limit = limit
@@ -72,7 +72,7 @@ class ToxicityModel:
         return 1 / (1 + exp(-min(max(self.slope * logits.strongest(text) + self.bias, -50.0), 50.0)))
 
 
-@lru_cache(maxsize=2)
+@lru_cache(maxsize=1)
 def _worker_logits(weights: bytes) -> WordLogits:
     """One table of word logits per Python worker and model."""
     return WordLogits(np.frombuffer(weights, dtype=np.float32))
@@ -180,6 +180,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         logits = _worker_logits(weights)
+        hold_caches(logits)
         own = ToxicityModel(np.frombuffer(weights, dtype=np.float32), slope, bias)
         for batch in batches:
             scores = [own.score(text, logits) for text in texts_of(batch)]
@@ -200,6 +201,7 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         logits = _worker_logits(weights)
+        hold_caches(logits)
         own = ToxicityModel(np.frombuffer(weights, dtype=np.float32), slope, bias)
         for batch in batches:
             yield batch.filter(pa.array([own.score(text, logits) < 0.5 for text in texts_of(batch)], pa.bool_()))

@@ -49,6 +49,8 @@ NOTICES = (
 TELLING = ("noncommercial", "sharealike", "noderiv", "lessergeneral", "afferogeneral")
 SEPARATORS = "[\\x00-\\x2F\\x3A-\\x60\\x7B-\\x7F]+"
 GRAM = 3
+# Words of a text whose runs are made together.
+PART = 512
 # Diagonals this close belong to one notice with words added or left out.
 NEAR = 4
 # Share of a notice's word runs that a text must hold, and of its words that must then agree in order.
@@ -68,6 +70,29 @@ def _grams(words: Column) -> Column:
     return F.transform(starts, lambda i: F.xxhash64(*(F.get(words, i + k) for k in range(GRAM))))
 
 
+def _runs(texts: DataFrame) -> DataFrame:
+    """``doc_id, content, first, part, word, gram``: every run of three words with the words around it.
+
+    Texts are cut into parts of ``PART`` words, each with enough of its neighbours to compare a notice, so
+    that a run of a very long text does not carry the whole of it. ``first`` is the number of the part's first word.
+    """
+    words = F.col("words")
+    margin = 2 * max(len(text.split()) for _, text in NOTICES) + 4 * NEAR
+
+    def cut(start: Column) -> Column:
+        first = F.greatest(start - margin, F.lit(0))
+        return F.struct(
+            start.alias("start"), first.alias("first"), F.slice(words, start + 1, PART + GRAM - 1).alias("own"),
+            F.slice(words, first + 1, start - first + PART + margin).alias("part"),
+        )
+
+    starts = F.sequence(F.lit(0), F.greatest(F.size(words) - 1, F.lit(0)), F.lit(PART))
+    parts = texts.select("doc_id", "content", F.inline(F.transform(starts, cut)))
+    return parts.select(
+        "doc_id", "content", "start", "first", "part", F.posexplode(_grams(F.col("own"))).alias("place_in_part", "gram")
+    ).select("doc_id", "content", "first", "part", (F.col("start") + F.col("place_in_part")).alias("word"), "gram")
+
+
 def _templates(spark: SparkSession) -> DataFrame:
     """``template, label, exact, notice, grams, gram, place, before``: each place of each template.
 
@@ -138,11 +163,11 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     """
     # The text's hash keeps rows apart that share an id.
     texts = docs.select("doc_id", F.xxhash64("text").alias("content"), _words(whole_text()).alias("words"))
-    runs = texts.select("doc_id", "content", "words", F.posexplode(_grams(F.col("words"))).alias("word", "gram"))
+    runs = _runs(texts)
     # Where a stretch of matches begins, the words around it come along, to be compared.
-    begins = ~F.col("exact") & ~F.get("words", F.col("word") - 1).eqNullSafe(F.col("before"))
+    begins = ~F.col("exact") & ~F.get("part", F.col("word") - F.col("first") - 1).eqNullSafe(F.col("before"))
     origin = F.greatest(F.col("word") - F.col("place") - NEAR, F.lit(0))
-    around = F.struct(origin.alias("origin"), F.slice("words", origin + 1, 2 * F.col("grams") + 4 * NEAR).alias("words"))
+    around = F.struct(origin.alias("origin"), F.slice("part", origin - F.col("first") + 1, 2 * F.col("grams") + 4 * NEAR).alias("words"))
     offsets = (
         # The templates are constants of this module, about 300 rows.
         runs.join(F.broadcast(_templates(docs.sparkSession)), "gram")

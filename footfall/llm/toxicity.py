@@ -196,7 +196,11 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """The rows of ``docs`` that score below 0.5, all columns kept."""
+    """The rows of ``docs`` that score below 0.5, all columns kept.
+
+    A null or empty text scores as neutral words do. Repeated rows are judged alike, and an
+    empty table gives no rows.
+    """
     weights, slope, bias = model.weights.tobytes(), model.slope, model.bias
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

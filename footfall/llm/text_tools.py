@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import os
-import re
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 from typing import Any
@@ -18,13 +17,8 @@ from footfall.session import scratch_path
 
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 LOWER = UPPER.lower()
-ASCII_LOWER = str.maketrans(UPPER, LOWER)
-# Words are separated by the ASCII white space characters alone.
-WORD = re.compile(r"[^\x20\x09-\x0D]+")
 # Characters that tokenizers join to one token or run when they follow letters.
 PUNCTUATION = ".,;:!?#*$%&|"
-# Python's str.split also splits at these, which belong to words here.
-_EXTRA_SPACE = re.compile("[\x1c-\x1f\x85\xa0  -     　]")
 
 
 def whole_text(column: str = "text") -> Column:
@@ -34,12 +28,14 @@ def whole_text(column: str = "text") -> Column:
 
 def words_of(text: str) -> list[str]:
     """Runs of characters other than ASCII white space."""
-    return WORD.findall(text) if _EXTRA_SPACE.search(text) else text.split()
+    # Bytes split at exactly these characters, strings at many more.
+    joined = b" ".join(text.encode().split()).decode()
+    return joined.split(" ") if joined else []
 
 
 def ascii_lower(text: str) -> str:
     """Lower-case A-Z only, as other letters can change their length."""
-    return text.lower() if text.isascii() else text.translate(ASCII_LOWER)
+    return text.encode().lower().decode()
 
 
 def stored(frame: DataFrame, label: str) -> DataFrame:

@@ -15,8 +15,6 @@ from tokenizers import Tokenizer, pre_tokenizers
 
 from footfall.session import scratch_path
 
-UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
-LOWER = UPPER.lower()
 # Characters that tokenizers join to one token or run when they follow letters.
 PUNCTUATION = ".,;:!?#*$%&|"
 

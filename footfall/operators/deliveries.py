@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.operators.validate import valid_records
-from footfall.session import checkpoint_root
+from footfall.session import bounded_broadcast, checkpoint_root
 
 
 def sender_of(folder: Column) -> Column:
@@ -41,33 +41,40 @@ def missing_deliveries(per_file: DataFrame, feed_files: DataFrame) -> DataFrame:
     return gaps.where("first_day <= last_day").select("sender", "first_day", "last_day", missing)
 
 
-def record_copies(classified: DataFrame) -> DataFrame:
-    """``file_id, record, copies, received_at``: how often each file holds each record.
+def record_copies(classified: DataFrame, *fields: str) -> DataFrame:
+    """``file_id, record, *fields, copies, lines, received_at``: how often each file holds each record.
 
-    ``classified`` needs ``received_at``. Records are valid lines, each line id once; equal
-    trimmed lines are the same record, named by their 128-bit digest.
+    ``classified`` needs ``received_at``. Records are valid lines; equal trimmed lines are the
+    same record, named by their 128-bit digest, so they also agree in ``fields``, which are
+    parsed from the line. ``copies`` counts each line id once, ``lines`` every row.
+
+    The lines are dealt by file and record once, and both steps of the count work on that.
     """
     record = F.unhex(F.md5(F.col("line").cast("binary"))).alias("record")
-    once = valid_records(classified).select("file_id", "line_id", record, "received_at").distinct()
-    return once.groupBy("file_id", "record").agg(F.count(F.lit(1)).alias("copies"), F.min("received_at").alias("received_at"))
+    lines = valid_records(classified).select("file_id", "line_id", record, *fields, "received_at").repartition("file_id", "record")
+    once = lines.groupBy(*lines.columns).agg(F.count(F.lit(1)).alias("lines"))
+    return once.groupBy("file_id", "record", *fields).agg(
+        F.count(F.lit(1)).alias("copies"), F.sum("lines").alias("lines"), F.min("received_at").alias("received_at")
+    )
 
 
 def _contents(copies: DataFrame) -> DataFrame:
     """Every file with its size, place in the order of arrival, and the first file of equal content.
 
-    ``place`` and ``content`` are (received_at, file_id). Contents are compared by a sum and
-    an exclusive-or of record hashes, which do not depend on the order of lines.
+    ``place`` and ``content`` are (received_at, file_id). Contents are compared by sums (of both
+    halves) and an exclusive-or of record hashes, which do not depend on the order of lines.
     """
     mixed = F.xxhash64("record", "copies")
     files = copies.groupBy("file_id").agg(
         F.sum("copies").alias("records"),
         F.min("received_at").alias("received_at"),
-        F.sum(mixed.cast("decimal(38,0)")).alias("_sum"),
+        F.sum(F.shiftright(mixed, 32)).alias("_high"),
+        F.sum(mixed.bitwiseAND(F.lit(0xFFFFFFFF))).alias("_low"),
         F.bit_xor(F.xxhash64("copies", "record")).alias("_xor"),
     )
     place = F.struct("received_at", "file_id")
-    first = files.groupBy("records", "_sum", "_xor").agg(F.min(place).alias("content"))
-    return files.join(first, on=["records", "_sum", "_xor"]).select("file_id", "records", place.alias("place"), "content")
+    first = files.groupBy("records", "_high", "_low", "_xor").agg(F.min(place).alias("content"))
+    return files.join(first, on=["records", "_high", "_low", "_xor"]).select("file_id", "records", place.alias("place"), "content")
 
 
 def shared_contents(copies: DataFrame, contents: DataFrame) -> DataFrame:
@@ -78,13 +85,16 @@ def shared_contents(copies: DataFrame, contents: DataFrame) -> DataFrame:
     stands in very many files seldom has to. Shared records are then counted in
     full for the pairs that were found, matched one to one.
     """
-    firsts = contents.where(F.col("place") == F.col("content")).select("file_id", "content", "records")
-    held = copies.join(firsts, on="file_id").select("content", "records", "record", "copies")
-    files_with = held.groupBy("record").agg(F.count(F.lit(1)).alias("files"))
-    held = held.join(files_with, on="record")
-    rare_first = Window.partitionBy("content").orderBy("files", "record").rowsBetween(Window.unboundedPreceding, 0)
-    probing = F.sum("copies").over(rare_first) - F.col("copies") <= F.floor(F.col("records") / 2)
-    held = held.withColumn("probing", probing).where("files > 1").checkpoint()
+    firsts = bounded_broadcast(contents.where(F.col("place") == F.col("content")).select("file_id", "content", "records"))
+    files_with = F.count(F.lit(1)).over(Window.partitionBy("record")).alias("files")
+    common = copies.join(firsts, on="file_id", how="left_semi").select("file_id", "record", "copies", files_with).where("files > 1")
+    held = common.join(firsts, on="file_id").select("content", "records", "record", "copies", "files")
+    of_content = Window.partitionBy("content")
+    rare_first = of_content.orderBy("files", "record").rowsBetween(Window.unboundedPreceding, 0)
+    # Records that no other content has are the rarest of all, and only their number matters.
+    alone = F.col("records") - F.sum("copies").over(of_content)
+    probing = alone + F.sum("copies").over(rare_first) - F.col("copies") <= F.floor(F.col("records") / 2)
+    held = held.withColumn("probing", probing).checkpoint()
     probes = held.where("probing").select("record", F.col("content").alias("one"), F.col("records").alias("size"))
     others = held.select("record", F.col("content").alias("two"), "records")
     pairs = probes.join(others, on="record").where((F.col("size") <= F.col("records")) & (F.col("one") != F.col("two")))
@@ -105,7 +115,8 @@ def shared_contents(copies: DataFrame, contents: DataFrame) -> DataFrame:
 def repeated_deliveries(copies: DataFrame, feed_files: DataFrame) -> DataFrame:
     """Files that an earlier file already delivered, at least by half.
 
-    ``copies`` is the result of ``record_copies``. A file repeats an earlier one if they
+    ``copies`` is the result of ``record_copies``; it is read several times, so a large
+    one should be a written table. A file repeats an earlier one if they
     share half or more of the records of the smaller of the two. One row per
     repeating file with the earlier file that shares most, the earliest of equals, whether
     the sender declared it (``redelivery_of``) or not.
@@ -114,7 +125,6 @@ def repeated_deliveries(copies: DataFrame, feed_files: DataFrame) -> DataFrame:
     one the first of a content is always the earliest partner of that content.
     """
     checkpoint_root(copies.sparkSession)
-    copies = copies.checkpoint()
     contents = _contents(copies).checkpoint()
     itself = contents.select(F.col("content").alias("one"), F.col("content").alias("two"), F.col("records").alias("shared")).distinct()
     partners = shared_contents(copies, contents).unionByName(itself)

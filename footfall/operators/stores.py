@@ -138,20 +138,26 @@ def outlier_values(classified: DataFrame, factor: int = OUTLIER_FACTOR) -> DataF
     The median is exact. It comes from how often each store reports each
     count, so a store's lines are never sorted, only its different counts.
     """
-    counts = valid_records(classified).groupBy("store_id", "visitors").agg(F.count(F.lit(1)).alias("lines"))
+    return outlying_counts(valid_records(classified).groupBy("store_id", "visitors").agg(F.count(F.lit(1)).alias("lines")), factor)
+
+
+def outlying_counts(counts: DataFrame, factor: int = OUTLIER_FACTOR) -> DataFrame:
+    """The same from ``store_id, visitors, lines``: how many lines of each store report each count."""
     by_store = Window.partitionBy("store_id")
     upto = F.sum("lines").over(by_store.orderBy("visitors").rowsBetween(Window.unboundedPreceding, 0))
     ranked = counts.select(
         "store_id", "visitors", upto.alias("upto"), F.sum("lines").over(by_store).alias("all")
     )
     # The two middle lines, the same one twice if their number is odd.
-    exact = F.col("visitors").cast("decimal(38,1)")
-    low = F.min(F.when(F.col("upto") >= F.ceil(F.col("all") / 2), exact)).over(by_store)
-    high = F.min(F.when(F.col("upto") >= F.floor(F.col("all") / 2) + 1, exact)).over(by_store)
-    middle = ranked.withColumn("twice_median", low + high)
-    return middle.where(2 * exact > factor * F.col("twice_median")).select(
-        "store_id", "visitors", (F.col("twice_median").cast("double") / 2).alias("median_visitors")
-    )
+    low = F.min(F.when(F.col("upto") >= F.ceil(F.col("all") / 2), F.col("visitors"))).over(by_store)
+    high = F.min(F.when(F.col("upto") >= F.floor(F.col("all") / 2) + 1, F.col("visitors"))).over(by_store)
+    middle = ranked.select("store_id", "visitors", low.alias("low"), high.alias("high"))
+    # Wide decimals are exact but slow, so they only judge counts that whole numbers do not rule out.
+    near = middle.where(F.expr(f"visitors div {factor} >= low"))
+    twice_median = F.col("low").cast("decimal(38,1)") + F.col("high").cast("decimal(38,1)")
+    return near.withColumn("twice_median", twice_median).where(
+        2 * F.col("visitors").cast("decimal(38,1)") > factor * F.col("twice_median")
+    ).select("store_id", "visitors", (F.col("twice_median").cast("double") / 2).alias("median_visitors"))
 
 
 def visitor_outliers(classified: DataFrame, factor: int = OUTLIER_FACTOR) -> DataFrame:

@@ -19,7 +19,7 @@ from footfall.plans.archive import archive_feed_by_day, read_archive
 from footfall.plans.corrected_report import corrected_region_report as write_corrected_report
 from footfall.plans.region_report import run_on_lines
 from footfall.session import scratch_path
-from footfall.sinks.report_writer import write_table
+from footfall.sinks.report_writer import keep_table
 from footfall.sources.feed import FEED_LINE_COLUMNS, feed_lines, read_table, visible_lines
 
 
@@ -41,21 +41,14 @@ def _dated(spark: SparkSession, tables_dir: str) -> DataFrame:
     return S.with_business_date(_arrived(spark, tables_dir), read_table(spark, tables_dir, "feed_files"))
 
 
-def _kept(spark: SparkSession, frame: DataFrame, label: str) -> DataFrame:
-    """Write ``frame`` as a table and read it back."""
-    path = scratch_path(spark, label)
-    write_table(frame, path)
-    return spark.read.schema(frame.schema).parquet(path)
-
-
 def store_directory(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The current record of every store, kept as a table to join other data to."""
-    return _kept(spark, S.store_directory(_dated(spark, tables_dir)), "store-directory")
+    return keep_table(spark, S.store_directory(_dated(spark, tables_dir)), "store-directory")
 
 
 def store_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The regions each store belonged to over time, kept as a table."""
-    return _kept(spark, S.store_history(_dated(spark, tables_dir)), "store-history")
+    return keep_table(spark, S.store_history(_dated(spark, tables_dir)), "store-history")
 
 
 def revenue_by_opening_year(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -84,7 +77,7 @@ def archived_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def store_reach(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Different stores per region over a day, a week and four weeks, from daily sketches kept as a table."""
-    return S.reach_by_day(_kept(spark, S.daily_reach(_dated(spark, tables_dir)), "daily-reach"))
+    return S.reach_by_day(keep_table(spark, S.daily_reach(_dated(spark, tables_dir)), "daily-reach"))
 
 
 def missing_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -95,7 +88,7 @@ def missing_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def repeated_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Files whose records an earlier file already delivered, declared or not."""
-    copies = D.record_copies(_arrived(spark, tables_dir))
+    copies = keep_table(spark, D.record_copies(_arrived(spark, tables_dir)).drop("lines"), "record-copies")
     return D.repeated_deliveries(copies, read_table(spark, tables_dir, "feed_files"))
 
 

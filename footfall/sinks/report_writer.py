@@ -14,9 +14,10 @@ from itertools import groupby
 from multiprocessing.pool import ThreadPool
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from footfall.session import scratch_path
 from footfall.sources.paths import FileSystemView
 
 # Small writes that run side by side.
@@ -49,6 +50,13 @@ def write_table(frame: DataFrame, output_path: str, partition_by: tuple[str, ...
     writer.parquet(output_path)
 
 
+def keep_table(spark: SparkSession, frame: DataFrame, label: str) -> DataFrame:
+    """Write ``frame`` as a table in the checkpoint folder and read it back."""
+    path = scratch_path(spark, label)
+    write_table(frame, path)
+    return spark.read.schema(frame.schema).parquet(path)
+
+
 def write_reports_to_paths(reports: DataFrame, outputs: DataFrame, root: str) -> None:
     """Write many reports, each to its own path under ``root``, replacing what was there.
 

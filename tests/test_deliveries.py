@@ -63,6 +63,11 @@ def test_repeats_are_those_of_comparing_all_files(spark):
     assert {row.file_id: row.redelivery_of for row in found}[60] == 0
 
 
+def test_lines_are_shuffled_once_to_count_copies(spark):
+    copies = D.record_copies(classified(spark, {1: ["A,North,1,1,x"] * 3}), "store_id")
+    assert copies._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+
+
 def test_gaps_end_with_the_latest_day_of_any_sender(spark):
     valid, bad = ["S1,North,1,1,x"], ["S1,North,oops,1,x"]
     days = {1: ("in/a", 0), 2: ("in/a", 1), 3: ("in/a", 4), 4: ("in/b", 2), 5: ("in/a", 6), 6: ("in/c", 1), 7: ("in/b", 9)}
@@ -126,3 +131,12 @@ def test_corrected_report_leaves_out_what_counts_twice(spark, workdir):
     }
     written = {row.region: row.route for row in read_report_rows(spark, out).collect()}
     assert written == {"North": 0, "Central": 0, "South": 1, "West": 3}
+
+
+def test_a_whole_file_delivered_again_corrects_to_the_same(spark, workdir):
+    files = {1: ["A,North,10,1,x", "A,North,10,1,x", "B,Nord,5,1,x"], 2: ["C,West,3,1,x"]}
+    again = files | {3: files[1][::-1], 4: files[2] + ["C,West,4,1,x"]}
+    rows = corrected_region_report(classified(spark, again), listed(spark, [(1, "f", None, None)]), str(workdir / "again")).collect()
+    assert {row.region: (row.store_count, row.corrected_store_count, row.corrected_total_visitors) for row in rows} == {
+        "North": (4, 3, 25), "Nord": (2, 0, 0), "West": (3, 2, 7),
+    }

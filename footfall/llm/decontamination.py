@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from footfall.llm.text_tools import ascii_lower, hold_caches, remix, stored, texts_of, whole_text, words_of
+from footfall.llm.text_tools import ascii_lower, hold_caches, remix, shorten, stored, texts_of, whole_text, words_of
 
 # Words at the positions marked 1 are hashed, those at 0 may differ.
 SEED_MASKS = ("1110111", "11011011", "110010111")
@@ -31,8 +31,7 @@ class WordHashes(dict):
         return value
 
     def of(self, text: str) -> np.ndarray:
-        if len(self) > 500_000:
-            self.clear()
+        shorten(self)
         words = words_of(ascii_lower(text))
         return np.fromiter(map(self.__getitem__, words), np.uint64, len(words))
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from footfall.llm.components import connected_components
-from footfall.llm.text_tools import ascii_lower, hold_caches, remix, stored, texts_of, whole_text, words_of
+from footfall.llm.text_tools import ascii_lower, hold_caches, remix, shorten, stored, texts_of, whole_text, words_of
 
 SHINGLE_WORDS = 5
 # Two documents are linked when their shingle sets overlap by this many hundredths.
@@ -43,8 +43,7 @@ def shingles(text: str) -> np.ndarray:
 
     A shorter text is one shingle, a text without words has none.
     """
-    if len(_WORDS) > 500_000:
-        _WORDS.clear()
+    shorten(_WORDS)
     words = words_of(ascii_lower(text))
     hashes = np.fromiter(map(_WORDS.__getitem__, words), np.uint64, len(words))
     width = min(SHINGLE_WORDS, len(words))

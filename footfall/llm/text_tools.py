@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 from collections.abc import Callable, Iterator
 from functools import lru_cache
+from itertools import islice
 from typing import Any
 
 import numpy as np
@@ -17,6 +18,8 @@ from footfall.session import scratch_path
 
 # Characters that tokenizers join to one token or run when they follow letters.
 PUNCTUATION = ".,;:!?#*$%&|"
+# Words that a cache in a Python worker holds before it is shortened.
+CACHED_WORDS = 100_000
 
 
 def whole_text(column: str = "text") -> Column:
@@ -87,23 +90,36 @@ def hold_caches(*caches: dict) -> None:
     """Empty the word caches that other operators left in this Python worker.
 
     Spark reuses its workers from job to job, so the caches of a whole chain of operators
-    would otherwise add up. Emptying one changes no result.
+    would otherwise add up. Emptying one changes no result. What Arrow still keeps of earlier
+    batches goes back to the system too.
     """
     for held in _HELD:
         if not any(held is cache for cache in caches):
             held.clear()
     _HELD[:] = caches
+    pa.default_memory_pool().release_unused()
+
+
+def shorten(cache: dict, limit: int = CACHED_WORDS) -> None:
+    """Drop the later half of a word cache that holds more than ``limit`` words.
+
+    Frequent words come early in any text, so they stay, and a small cache answers almost as
+    often as a large one.
+    """
+    if len(cache) > limit:
+        for word in list(islice(reversed(cache), len(cache) // 2)):
+            del cache[word]
 
 
 class PieceCache(dict):
     """Remembers what ``encode`` gives for a piece of text.
 
     Words repeat so often that a lookup replaces almost every call of the
-    tokenizer. ``trim`` empties the cache once it holds ``limit`` pieces, which
+    tokenizer. ``trim`` shortens the cache once it holds ``limit`` pieces, which
     bounds its memory and changes no result.
     """
 
-    def __init__(self, encode: Callable[[str], Any], limit: int = 500_000):
+    def __init__(self, encode: Callable[[str], Any], limit: int = CACHED_WORDS):
         super().__init__()
         self._encode = encode
         self._limit = limit
@@ -128,8 +144,8 @@ class PieceCache(dict):
         self._endings.clear()
 
     def trim(self) -> None:
-        if len(self) + len(self._endings) > self._limit:
-            self.clear()
+        shorten(self, self._limit)
+        shorten(self._endings, self._limit)
 
 
 def arrow_rows(function: Callable[[pa.RecordBatch], pa.RecordBatch]) -> Callable:

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footfall.llm.text_tools import ascii_lower, hold_caches, texts_of, whole_text
+from footfall.llm.text_tools import CACHED_WORDS, ascii_lower, hold_caches, shorten, texts_of, whole_text
 
 BUCKETS = 1 << 17
 DIMENSIONS = 8
@@ -39,16 +39,15 @@ def subwords(word: str) -> list[int]:
 
 
 class WordLogits(dict):
-    """Each word's logit: the mean weight of its subwords. Emptied when it grows past ``limit``."""
+    """Each word's logit: the mean weight of its subwords. Shortened when it grows past ``limit``."""
 
-    def __init__(self, weights: np.ndarray, limit: int = 500_000):
+    def __init__(self, weights: np.ndarray, limit: int = CACHED_WORDS):
         super().__init__()
         self._weights = weights.tolist()
         self._limit = limit
 
     def __missing__(self, word: str) -> float:
-        if len(self) >= self._limit:
-            self.clear()
+        shorten(self, self._limit)
         buckets = subwords(word)
         self[word] = value = sum(map(self._weights.__getitem__, buckets)) / len(buckets)
         return value

@@ -23,7 +23,7 @@ from footfall.llm.near_duplicates import drop_near_duplicates, fine_sketch, fine
 from footfall.llm.packing import pack_documents
 from footfall.llm.quality_rules import judge_quality
 from footfall.llm.repeated_text import comparison_parts, remove_repeats, without_repeats
-from footfall.llm.text_tools import ascii_lower, hold_caches, load_tokenizer, tokenizer_file, words_of
+from footfall.llm.text_tools import PieceCache, ascii_lower, hold_caches, load_tokenizer, tokenizer_file, words_of
 from footfall.llm.token_counts import cached_counts, document_token_counts
 from footfall.llm.toxicity import fit_toxicity, score_toxicity
 
@@ -390,6 +390,14 @@ def test_word_caches_of_earlier_operators_are_emptied():
     assert second and not first
 
 
+def test_word_caches_stay_small_and_keep_early_words():
+    cache = PieceCache(lambda piece, _: [len(piece)])
+    for number in range(300_000):
+        cache[f"made{number}up"]
+        cache.trim()
+    assert len(cache) <= 100_000 and "made0up" in cache
+
+
 def test_licenses_anywhere_in_a_very_long_text(spark, documents):
     notice = "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"
     filler, phrase = ["word"] * 80_000, "under the MIT license".split()

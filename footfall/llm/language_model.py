@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import heapq
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import compress, repeat
-from math import isqrt, log10
+from math import log10
 
 import numpy as np
 import pyarrow as pa
@@ -23,13 +23,17 @@ STRIDE = 16
 DIMENSIONS = 16
 # Windows that are scored at once, which bounds the memory of a task.
 WINDOWS = 256
-# Least number of texts that the model is fitted on, and how many more with the root of the training
-# texts' number. Subword counts cover every training text.
-FITTING_TEXTS, FITTING_GROWTH = 1000, 4
-# Most bytes of text that are brought together for fitting; texts that no longer fit are passed over.
-FITTING_BYTES = 100_000_000
-# Steps for the least number of texts; more texts take as many more.
-STEPS, BATCH = 500, 256
+# Windows of one step of the fit, and the least number of steps that a learner takes; few texts are
+# therefore gone over many times.
+BATCH, STEPS = 512, 500
+# Rounds after which learners that work side by side are averaged. Each round has texts of its own.
+ROUNDS = 8
+# Texts whose windows are mixed before a learner goes through them.
+MIXED_TEXTS = 256
+# Tree nodes nearest to the root, whose turns are worked out for all subwords at once.
+UPPER_NODES = 32
+# Parts in which the learners' parameters are averaged, each by a task of its own.
+PARAMETER_PARTS = 16
 # The most frequent words are looked up inside tasks, all others through a join.
 FREQUENT_WORDS = 200_000
 HELD_WORDS = 400_000
@@ -50,10 +54,12 @@ class SubwordTree:
     first: np.ndarray
     depth: np.ndarray
     odds: np.ndarray  # each node's log odds of turn 1, by the subwords' counts
+    upper: np.ndarray  # each subword's turns (0: not passed) at the last nodes, which are nearest to the root
+    lower: np.ndarray  # how many other nodes lead to each subword; its path begins with them
 
-    def path(self, subwords: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    def path(self, subwords: np.ndarray, lower: bool = False) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """Nodes and turns of all ``subwords`` end to end, then each one's depth and start."""
-        depth = self.depth[subwords]
+        depth = (self.lower if lower else self.depth)[subwords]
         ends = np.cumsum(depth)
         at = np.arange(ends[-1]) + np.repeat(self.first[subwords] - ends + depth, depth)
         return np.take(self.nodes, at), np.take(self.turns, at), depth, ends - depth
@@ -87,9 +93,13 @@ def subword_tree(counts: np.ndarray) -> SubwordTree:
     left = children[turn[:root] > 0]
     share = np.zeros(size - 1)
     share[parent[left] - size] = mass[left]
+    near = min(UPPER_NODES, size - 1)
+    upper = np.zeros((size, near), np.int8)
+    above = nodes >= size - 1 - near
+    upper[owners[above], nodes[above] - (size - 1 - near)] = turns[above]
     return SubwordTree(
         nodes[order], turns[order], np.cumsum(depth) - depth, depth,
-        np.log(share / (mass[size:] - share)).astype(np.float32),
+        np.log(share / (mass[size:] - share)).astype(np.float32), upper, depth - np.count_nonzero(upper, axis=1),
     )
 
 
@@ -113,6 +123,17 @@ class AttentionModel:
         Every text closes with the end symbol, which therefore also stands before
         the first subword of the next.
         """
+        before, targets, filled = self._blocks(subwords, sizes)
+        found = []
+        for first in range(0, len(filled), WINDOWS):
+            part = filled[first : first + WINDOWS]
+            hidden = self._attend(np.concatenate([before[part - 1], before[part]], axis=1))[0]
+            real = targets[part] != self.padding
+            found.append(self._surprise(hidden[real], targets[part][real]))
+        return -np.concatenate(found) / np.float32(np.log(10))
+
+    def _blocks(self, subwords: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The subwords before each place and those at it, in rows of ``STRIDE``, and which rows hold text."""
         blocks = -(-sizes // STRIDE) + 1
         # Each text starts on a block of its own, behind one of padding.
         shift = STRIDE * (np.cumsum(blocks) - blocks + 1) - (np.cumsum(sizes) - sizes)
@@ -120,16 +141,23 @@ class AttentionModel:
         before, targets = np.full((2, blocks.sum() * STRIDE), self.padding, dtype=np.int32)
         before[place], targets[place] = np.roll(subwords, 1), subwords
         before, targets = before.reshape(-1, STRIDE), targets.reshape(-1, STRIDE)
-        filled = np.flatnonzero(targets[:, 0] != self.padding)
-        found = []
-        for first in range(0, len(filled), WINDOWS):
-            part = filled[first : first + WINDOWS]
-            hidden = self._attend(np.concatenate([before[part - 1], before[part]], axis=1))[0]
-            real = targets[part] != self.padding
-            nodes, turns, depth, starts = self.tree.path(targets[part][real])
-            logits = self._logits(np.repeat(hidden[real], depth, axis=0), nodes)
-            found.append(-np.add.reduceat(_softplus(-turns * logits), starts))
-        return np.concatenate(found) / np.float32(np.log(10))
+        return before, targets, np.flatnonzero(targets[:, 0] != self.padding)
+
+    def _surprise(self, hidden: np.ndarray, subwords: np.ndarray) -> np.ndarray:
+        """-ln P(subword) for each row of ``hidden``."""
+        turns, logits = self._upper_turns(hidden, subwords)
+        found = np.einsum("ij,ij->i", _softplus(-turns * logits), np.abs(turns))
+        deep = np.flatnonzero(self.tree.lower[subwords])
+        if len(deep):
+            nodes, turns, depth, starts = self.tree.path(subwords[deep], lower=True)
+            logits = self._logits(np.repeat(hidden[deep], depth, axis=0), nodes)
+            found[deep] += np.add.reduceat(_softplus(-turns * logits), starts)
+        return found
+
+    def _upper_turns(self, hidden: np.ndarray, subwords: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        p, near = self.parameters, self.tree.upper.shape[1]
+        turns = np.take(self.tree.upper, subwords, axis=0).astype(hidden.dtype)
+        return turns, hidden @ p["node"][-near:].T + p["odds"][-near:]
 
     def _logits(self, hidden: np.ndarray, nodes: np.ndarray) -> np.ndarray:
         p = self.parameters
@@ -152,10 +180,11 @@ class AttentionModel:
         """Each parameter's rows in use and their gradients."""
         p = self.parameters
         hidden, x, query, key, value, weights = self._attend(windows)
-        nodes, turns, depth, starts = self.tree.path(targets.ravel())
-        repeated = np.repeat(hidden.reshape(-1, DIMENSIONS), depth, axis=0)
-        error = -turns / (1 + np.exp(np.minimum(turns * self._logits(repeated, nodes), 80))) / targets.size
-        to_hidden = np.add.reduceat(p["node"][nodes] * error[:, None], starts).reshape(hidden.shape)
+        real = np.flatnonzero(targets.ravel() != self.padding)
+        to_hidden = np.zeros_like(hidden)
+        to_hidden.reshape(-1, DIMENSIONS)[real], to_nodes = self._turn_gradients(
+            hidden.reshape(-1, DIMENSIONS)[real], targets.ravel()[real]
+        )
 
         def outer(a: np.ndarray, b: np.ndarray) -> tuple:
             return slice(None), a.reshape(-1, a.shape[-1]).T @ b.reshape(-1, b.shape[-1])
@@ -170,46 +199,74 @@ class AttentionModel:
         return {
             "embed": _sum_rows(windows.ravel(), to_x.reshape(-1, DIMENSIONS)), "query": outer(x[:, STRIDE:], to_query),
             "key": outer(x, to_key), "value": outer(x, to_value), "near": (slice(None), near),
-            "node": _sum_rows(nodes, repeated * error[:, None]), "odds": _sum_rows(nodes, error[:, None], flat=True),
+            **to_nodes,
         }
 
-    def fit(self, texts: list[np.ndarray], steps: int = STEPS, seed: int = 11) -> None:
-        """Adam on random windows of these texts, each closed by the end symbol."""
-        random = np.random.default_rng(seed)
-        pad = np.full(STRIDE, self.padding)
-        stream = np.concatenate([part for text in texts for part in (pad, text[-1:], text)] or [pad])
-        if len(stream) <= 3 * STRIDE:
-            return
+    def _turn_gradients(self, hidden: np.ndarray, subwords: np.ndarray) -> tuple[np.ndarray, dict[str, tuple]]:
+        """Gradients of the mean surprise, for ``hidden`` and for the nodes in use."""
+        p, near = self.parameters, self.tree.upper.shape[1]
+        turns, logits = self._upper_turns(hidden, subwords)
+        error = -turns / (1 + np.exp(np.minimum(turns * logits, 80))) / len(subwords)
+        to_hidden = error @ p["node"][-near:]
+        used, to_node, to_odds = np.arange(len(p["node"]) - near, len(p["node"])), error.T @ hidden, error.sum(axis=0)
+        deep = np.flatnonzero(self.tree.lower[subwords])
+        if len(deep):
+            nodes, turns, depth, starts = self.tree.path(subwords[deep], lower=True)
+            repeated = np.repeat(hidden[deep], depth, axis=0)
+            error = -turns / (1 + np.exp(np.minimum(turns * self._logits(repeated, nodes), 80))) / len(subwords)
+            to_hidden[deep] += np.add.reduceat(np.take(p["node"], nodes, axis=0) * error[:, None], starts)
+            rows, sums = _sum_rows(nodes, np.column_stack([repeated * error[:, None], error]))
+            used, to_node, to_odds = np.append(rows, used), np.vstack([sums[:, :-1], to_node]), np.append(sums[:, -1], to_odds)
+        return to_hidden, {"node": (used, to_node), "odds": (used, to_odds)}
+
+    def flat(self) -> np.ndarray:
+        """All parameters end to end."""
+        return np.concatenate([p.ravel() for p in self.parameters.values()])
+
+    def move(self, change: np.ndarray) -> None:
+        """Add ``change``, which is laid out as in ``flat``."""
+        ends = np.cumsum([p.size for p in self.parameters.values()])
+        for p, part in zip(self.parameters.values(), np.split(change, ends[:-1])):
+            p += part.reshape(p.shape)
+
+    def fit(self, groups: Iterable[tuple[np.ndarray, np.ndarray]], steps: int, begin: float = 0, end: float = 1) -> int:
+        """Adam over every window of these groups of texts; returns how many subwords they hold.
+
+        A group is the subwords of its texts end to end and the texts' sizes. The
+        learning rate falls as the whole fit goes from ``begin`` to ``end``, in about ``steps`` steps.
+        """
+        random = np.random.default_rng(11)
         moments = {name: [np.zeros_like(p), np.zeros_like(p)] for name, p in self.parameters.items()}
-        for step in range(1, steps + 1):
-            starts = random.integers(0, len(stream) - 2 * STRIDE, BATCH)
-            windows = stream[starts[:, None] + np.arange(2 * STRIDE)]
-            targets = stream[starts[:, None] + np.arange(STRIDE + 1, 2 * STRIDE + 1)]
-            inside = (targets != self.padding).all(axis=1) & (windows[:, STRIDE] != self.padding)
-            if not inside.any():
-                continue
-            rate = 0.02 * (1 - step / (steps + 1)) + 0.0005
-            for name, (rows, gradient) in self._gradients(windows[inside], targets[inside]).items():
-                first, second = moments[name]
-                first[rows] += 0.1 * (gradient - first[rows])
-                second[rows] += 0.01 * (gradient * gradient - second[rows])
-                self.parameters[name][rows] -= (
-                    rate * (first[rows] / (1 - 0.9**step)) / (np.sqrt(second[rows] / (1 - 0.99**step)) + 1e-8)
-                )
+        step = learnt = 0
+        for subwords, sizes in groups:
+            learnt += len(subwords)
+            before, targets, filled = self._blocks(subwords, sizes)
+            for part in np.array_split(random.permutation(filled), -(-len(filled) // BATCH)):
+                rate = 0.02 * (1 - begin - (end - begin) * min(step / steps, 1)) + 0.0005
+                step += 1
+                windows = np.concatenate([before[part - 1], before[part]], axis=1)
+                for name, (rows, gradient) in self._gradients(windows, targets[part]).items():
+                    first, second = moments[name]
+                    first[rows] += 0.1 * (gradient - first[rows])
+                    second[rows] += 0.01 * (gradient * gradient - second[rows])
+                    self.parameters[name][rows] -= (
+                        rate * (first[rows] / (1 - 0.9**step)) / (np.sqrt(second[rows] / (1 - 0.99**step)) + 1e-8)
+                    )
+        return learnt
 
 
 def _softplus(values: np.ndarray) -> np.ndarray:
     return np.log(1 + np.exp(np.minimum(values, np.float32(80))))
 
 
-def _sum_rows(rows: np.ndarray, values: np.ndarray, flat: bool = False) -> tuple[np.ndarray, np.ndarray]:
+def _sum_rows(rows: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct ``rows`` and the sums of their ``values``."""
     used = np.flatnonzero(np.bincount(rows))
     width = values.shape[1]
     position = np.zeros(used[-1] + 1, np.int64)
     position[used] = np.arange(len(used)) * width
     sums = np.bincount((position[rows][:, None] + np.arange(width)).ravel(), values.ravel(), len(used) * width)
-    return used, sums if flat else sums.reshape(-1, width)
+    return used, sums.reshape(-1, width).astype(values.dtype)
 
 
 def new_model(counts: np.ndarray, seed: int = 3) -> AttentionModel:
@@ -294,22 +351,61 @@ def _subword_counts(words: DataFrame, path: str, size: int) -> np.ndarray:
     return counts
 
 
-def fitting_size(training_texts: int) -> tuple[int, int]:
-    """Texts and steps to fit the model with."""
-    texts = max(FITTING_TEXTS, FITTING_GROWTH * isqrt(training_texts))
-    return texts, STEPS * texts // FITTING_TEXTS
+def _text_groups(batches: Iterator[pa.RecordBatch], texts: int) -> Iterator[tuple[np.ndarray, np.ndarray, pa.RecordBatch]]:
+    """The subwords of up to ``texts`` rows end to end, each row's number of them, and the rows."""
+    for batch in batches:
+        for first in range(0, batch.num_rows, texts):
+            part = batch.slice(first, texts)
+            coded = part.column("subwords").to_pylist()
+            yield np.frombuffer(b"".join(coded), np.int32), np.array([len(text) // 4 for text in coded]), part
+
+
+def fit_to_texts(coded: DataFrame, model: AttentionModel, total: int) -> int:
+    """Fit ``model`` to every row of ``coded`` (``row, subwords, round``), which hold ``total`` subwords.
 
+    Few texts go to one learner, several times over. Many are dealt over learners
+    that work side by side on the texts of one round and are then averaged, each
+    by the number of subwords it learnt from. Returns that number over all rounds.
+    """
+    steps = max(total // (BATCH * STRIDE), 1)
+    learners, passes = max(steps // STEPS, 1), -(-STEPS // steps)
+    rounds = ROUNDS if learners > 1 else 1
+    learnt = 0
+    for number in range(rounds):
+        shared = coded.sparkSession.sparkContext.broadcast(model)
+
+        def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            own = AttentionModel(shared.value.tree, {name: p.copy() for name, p in shared.value.parameters.items()})
+            groups = (group[:2] for group in _text_groups(batches, MIXED_TEXTS))
+            if passes > 1:
+                groups = list(groups) * passes
+            seen = own.fit(groups, max(steps * passes // (learners * rounds), 1), number / rounds, (number + 1) / rounds)
+            if seen:
+                change = np.array_split(own.flat() - shared.value.flat(), PARAMETER_PARTS)
+                yield pa.RecordBatch.from_pydict({
+                    "part": pa.array(range(PARAMETER_PARTS), pa.int32()), "learnt": pa.array([seen // passes] * PARAMETER_PARTS, pa.int64()),
+                    "change": pa.array([values.astype(np.float16).tobytes() for values in change], pa.binary()),
+                })
 
-def _fitting_texts(training: DataFrame, most: int) -> list[str]:
-    """Whole texts of up to ``most`` documents, taken by a hash of their id within ``FITTING_BYTES``."""
-    sizes = training.groupBy("doc_id").agg(F.sum(F.octet_length("text")).alias("size"))
-    room, chosen = FITTING_BYTES, []
-    for row in sizes.filter("doc_id IS NOT NULL").orderBy(F.xxhash64("doc_id"), "doc_id").limit(most).collect():
-        if row["size"] <= room:
-            room -= row["size"]
-            chosen.append((row.doc_id,))
-    ids = training.sparkSession.createDataFrame(chosen, "doc_id long")
-    return [row.text for row in sorted(training.join(F.broadcast(ids), "doc_id").select("doc_id", "text").collect())]
+        def average(learners: pa.Table) -> pa.Table:
+            seen = learners.column("learnt").to_pylist()
+            changes = [np.frombuffer(change, np.float16) for change in learners.column("change").to_pylist()]
+            mean = sum(n / sum(seen) * change.astype(np.float64) for n, change in zip(seen, changes)).astype(np.float32)
+            return pa.table({
+                "part": learners.column("part")[:1], "learnt": pa.array([sum(seen)], pa.int64()), "change": pa.array([mean.tobytes()], pa.binary()),
+            })
+
+        schema = "part int, learnt long, change binary"
+        if learners == 1:
+            texts = coded.select("row", "subwords").coalesce(1).sortWithinPartitions("row")
+        else:
+            texts = coded.filter(F.col("round") == number).select("subwords").coalesce(learners)
+        found = texts.mapInArrow(learn, schema).groupBy("part").applyInArrow(average, schema).collect()
+        shared.destroy()
+        if found:
+            learnt += found[0].learnt
+            model.move(np.concatenate([np.frombuffer(row.change, np.float32) for row in sorted(found)]))
+    return learnt
 
 
 def score_documents(docs: DataFrame, held_out: Column, tokenizer_path: str) -> DataFrame:
@@ -320,10 +416,9 @@ def score_documents(docs: DataFrame, held_out: Column, tokenizer_path: str) -> D
     ``base_score`` (log10 probability by add-one word frequencies) and ``score``
     (log10 probability by the attention model over subwords).
 
-    Word and subword counts cover all training texts. The attention weights are
-    fitted on a part of them that grows with their number, taken by a hash of
-    their id. Windows overlap by half, so each subword is scored once, with
-    context before it.
+    Word and subword counts and the fit of the attention model cover all
+    training texts. Windows overlap by half, so each subword is scored once,
+    with context before it.
 
     A null text counts as empty: its end alone is scored. Repeated rows are
     scored each, an empty table gives no rows, and other columns are ignored.
@@ -344,15 +439,12 @@ def score_documents(docs: DataFrame, held_out: Column, tokenizer_path: str) -> D
     subwords = _subword_counts(counts, tokenizer_path, size)
     subwords[end] += ends
     model = new_model(subwords)
-    most, steps = fitting_size(ends)
-    cache = _subword_cache(tokenizer_path)
-    model.fit([_subwords(words_of(ascii_lower(text)), end, cache) for text in _fitting_texts(training, most)], steps)
 
     frequent = {row.word: row.n for row in counts.orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS).collect()}
-    known_words, shared = spark.sparkContext.broadcast(frequent), spark.sparkContext.broadcast(model)
+    known_words = spark.sparkContext.broadcast(frequent)
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own, known = shared.value, known_words.value
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = known_words.value
         cache = _CACHES.setdefault(tokenizer_path, _subword_cache(tokenizer_path))
         hold_caches(cache)
         for batch in batches:
@@ -361,32 +453,41 @@ def score_documents(docs: DataFrame, held_out: Column, tokenizer_path: str) -> D
                 found = [words_of(ascii_lower(text)) for text in texts_of(part)]
                 coded = [_subwords(words, end, cache) for words in found]
                 cache.trim()
-                sizes = np.array([len(text) for text in coded])
-                logs = own.log_probabilities(np.concatenate(coded), sizes)
                 times = [np.fromiter(map(known.get, words, repeat(0)), np.int64, len(words)) for words in found]
                 yield pa.RecordBatch.from_pydict({
                     "row": part.column("row"), "doc_id": part.column("doc_id"), "held_out": part.column("held_out"),
                     "n_tokens": pa.array([len(words) + 1 for words in found], pa.int64()),
                     "n_known": pa.array([np.count_nonzero(n) for n in times], pa.int64()),
                     "word_logs": pa.array([np.log10(n + 1.0).sum() for n in times], pa.float64()),
-                    "score": np.add.reduceat(logs, np.cumsum(sizes) - sizes, dtype=np.float64),
+                    "subwords": pa.array([text.tobytes() for text in coded], pa.binary()),
                     "rare": pa.array(
                         [list(Counter(compress(words, n == 0)).items()) for words, n in zip(found, times)], pa.map_(pa.string(), pa.int64())
                     ),
                 })
 
-    scored = stored(
+    coded = stored(
         texts.withColumn("row", F.monotonically_increasing_id()).mapInArrow(
-            score,
-            "row long, doc_id long, held_out boolean, n_tokens long, n_known long, word_logs double, score double, rare map<string,long>",
-        ),
-        "scored-texts",
+            encode,
+            "row long, doc_id long, held_out boolean, n_tokens long, n_known long, word_logs double, subwords binary, rare map<string,long>",
+        ).withColumn("round", (F.col("row") % ROUNDS).cast("int")),
+        "coded-texts", "round",
     )
+    fit_to_texts(coded.filter("NOT held_out"), model, int(subwords.sum()))
+    shared = spark.sparkContext.broadcast(model)
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for subwords, sizes, part in _text_groups(batches, 32):
+            logs = shared.value.log_probabilities(subwords, sizes)
+            sums = np.add.reduceat(logs, np.cumsum(sizes) - sizes, dtype=np.float64)
+            yield part.drop_columns(["subwords"]).append_column("score", pa.array(sums))
+
+    figures = coded.select("row", "doc_id", "held_out", "n_tokens", "n_known", "word_logs", "subwords")
+    scored = figures.mapInArrow(score, "row long, doc_id long, held_out boolean, n_tokens long, n_known long, word_logs double, score double")
     rare = (
-        scored.select("row", F.explode("rare").alias("word", "times")).join(counts, "word")
+        coded.select("row", F.explode("rare").alias("word", "times")).join(counts, "word")
         .groupBy("row").agg(F.sum("times").alias("rare_known"), F.sum(F.col("times") * F.log10(F.col("n") + 1)).alias("rare_logs"))
     )
-    return scored.drop("rare").join(rare, "row", "left").select(
+    return scored.join(rare, "row", "left").select(
         "doc_id", "held_out", "n_tokens",
         (F.col("n_known") + F.coalesce("rare_known", F.lit(0)) + int(ends > 0)).alias("n_known"),
         F.lit(n_all).cast("long").alias("train_tokens"),

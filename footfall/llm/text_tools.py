@@ -39,14 +39,14 @@ def ascii_lower(text: str) -> str:
     return text.encode().lower().decode()
 
 
-def stored(frame: DataFrame, label: str) -> DataFrame:
-    """Write ``frame`` to the shared scratch folder and read it back.
+def stored(frame: DataFrame, label: str, *folders: str) -> DataFrame:
+    """Write ``frame`` to the shared scratch folder, in ``folders`` by these columns, and read it back.
 
     Later steps then restart from the written table when an executor is lost,
     and a frame that several steps use is computed once.
     """
     path = scratch_path(frame.sparkSession, label)
-    frame.write.parquet(path)
+    frame.write.partitionBy(*folders).parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 

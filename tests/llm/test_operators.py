@@ -312,9 +312,32 @@ def test_scores_use_the_words_before(spark, documents):
     assert base < 3 * score < 0
 
 
-def test_fitting_grows_with_the_training_texts():
-    (few, short), (many, long) = (language_model.fitting_size(count) for count in (1_000, 10_000_000))
-    assert many > 10 * few and long > 10 * short
+def test_fitting_grows_with_the_training_texts(spark, monkeypatch):
+    """Every subword of every text is learnt from, by one learner or by several that are averaged."""
+    random = np.random.default_rng(4)
+    for count, steps in ((30, 500), (300, 500), (300, 1)):
+        monkeypatch.setattr(language_model, "STEPS", steps)
+        texts = [np.append(random.integers(0, 8, 1 + i % 200), 8).astype(np.int32) for i in range(count)]
+        rows = [(i, bytearray(text.tobytes()), i % language_model.ROUNDS) for i, text in enumerate(texts)]
+        coded = spark.createDataFrame(rows, "row long, subwords binary, round int").repartition(3)
+        model, total = small_model(), sum(map(len, texts))
+        before = model.log_probabilities(np.concatenate(texts), np.array([*map(len, texts)])).mean()
+        assert language_model.fit_to_texts(coded, model, total) == total
+        assert model.log_probabilities(np.concatenate(texts), np.array([*map(len, texts)])).mean() > before
+
+
+def test_lower_and_upper_turns_give_the_same_chances_and_gradients(monkeypatch):
+    expected = small_model()
+    monkeypatch.setattr(language_model, "UPPER_NODES", 3)
+    model, random = small_model(), np.random.default_rng(6)
+    hidden, subwords = random.normal(0, 1, (50, language_model.DIMENSIONS)).astype(np.float32), random.integers(0, 9, 50)
+    assert model._surprise(hidden, subwords) == pytest.approx(expected._surprise(hidden, subwords), rel=1e-4)
+    (one, nodes), (two, others) = model._turn_gradients(hidden, subwords), expected._turn_gradients(hidden, subwords)
+    assert one == pytest.approx(two, abs=1e-5)
+    for name, (rows, gradient) in nodes.items():
+        full = np.zeros_like(model.parameters[name])
+        full[rows] = gradient
+        assert full == pytest.approx(others[name][1], abs=1e-5)
 
 
 def test_main_text_leaves_page_furniture_out(spark):

@@ -17,6 +17,8 @@ from footfall.llm.text_tools import PieceCache, hold_caches, load_tokenizer, run
 
 SEQUENCE_TOKENS = 1024
 END_OF_TEXT = 0
+# Pieces after a space whose ids a worker remembers. They are most of any text, and their ids are short.
+CACHED_PIECES = 500_000
 # A split at a single space between two other characters never cuts a token:
 # the tokenizer puts such a space at the start of the next one.
 _CUT = re.compile(r"(?<=\S) (?=\S)")
@@ -52,7 +54,7 @@ def _pieces(path: str) -> tuple[PieceCache, PieceCache]:
         return encode(f" {piece}")
 
     first = PieceCache(lambda piece, _: packed(encode_run(piece)) if piece.isalpha() else encode(piece))
-    later = PieceCache(following)
+    later = PieceCache(following, limit=CACHED_PIECES)
     return first, later
 
 

@@ -8,6 +8,7 @@ import random
 import re
 import time
 from collections import Counter
+from itertools import islice, product
 
 import numpy as np
 import pytest
@@ -20,7 +21,7 @@ from footfall.llm.language_model import score_documents
 from footfall.llm.license_scan import scan_licenses
 from footfall.llm.main_text import extract_main_text, main_text
 from footfall.llm.near_duplicates import drop_near_duplicates, fine_sketch, finely_close, near_duplicate_groups
-from footfall.llm.packing import pack_documents
+from footfall.llm.packing import _pieces, pack_documents
 from footfall.llm.quality_rules import judge_quality
 from footfall.llm.repeated_text import comparison_parts, remove_repeats, without_repeats
 from footfall.llm.text_tools import PieceCache, ascii_lower, hold_caches, load_tokenizer, tokenizer_file, words_of
@@ -421,6 +422,17 @@ def test_word_caches_stay_small_and_keep_early_words():
     assert len(cache) <= 100_000 and "made0up" in cache
 
 
+def test_packing_remembers_a_large_vocabulary():
+    pieces = _pieces(tokenizer_file("byte_bpe_50k.json"))[1]
+    # Made-up words, each of them once.
+    words = ["".join(letters) for letters in islice(product("abcdefgh", repeat=6), 150_000)]
+    for word in words:
+        pieces[word]
+        pieces.trim()
+    assert all(word in pieces for word in words)
+    pieces.clear()
+
+
 def test_licenses_anywhere_in_a_very_long_text(spark, documents):
     notice = "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"
     filler, phrase = ["word"] * 80_000, "under the MIT license".split()

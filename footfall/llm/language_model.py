@@ -351,6 +351,25 @@ def _subword_counts(words: DataFrame, path: str, size: int) -> np.ndarray:
     return counts
 
 
+def _frequent_words(counts: DataFrame, most: int) -> dict[str, int]:
+    """The counts of up to ``most`` words, down to a frequency that all words above it share.
+
+    That frequency comes from a short table of how many words are how frequent,
+    so no candidates of single tasks have to be merged in one place.
+    """
+    level = F.floor(16 * F.log2("n"))
+    least, room = None, most
+    for row in sorted(counts.groupBy(level.alias("level")).count().collect(), reverse=True):
+        room -= row["count"]
+        if room < 0:
+            break
+        least = row.level
+    if least is None:
+        return {}
+    found = counts.filter(level >= least).select("word", "n").toArrow()
+    return dict(zip(found.column("word").to_pylist(), found.column("n").to_pylist()))
+
+
 def _text_groups(batches: Iterator[pa.RecordBatch], texts: int) -> Iterator[tuple[np.ndarray, np.ndarray, pa.RecordBatch]]:
     """The subwords of up to ``texts`` rows end to end, each row's number of them, and the rows."""
     for batch in batches:
@@ -440,7 +459,7 @@ def score_documents(docs: DataFrame, held_out: Column, tokenizer_path: str) -> D
     subwords[end] += ends
     model = new_model(subwords)
 
-    frequent = {row.word: row.n for row in counts.orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS).collect()}
+    frequent = _frequent_words(counts, FREQUENT_WORDS)
     known_words = spark.sparkContext.broadcast(frequent)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

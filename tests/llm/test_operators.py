@@ -234,6 +234,13 @@ def test_rare_words_have_their_own_frequency_in_scores(spark, documents, monkeyp
         assert got[doc_id].score == pytest.approx(row.score) and got[doc_id].n_known == row.n_known
 
 
+def test_frequent_words_are_taken_whole_levels_at_a_time(spark):
+    counts = spark.createDataFrame([(f"w{n}-{i}", n) for n in (1, 3, 3, 50, 900) for i in range(4)], "word string, n long")
+    for most, expected in ((3, set()), (4, {900}), (9, {900, 50}), (15, {900, 50}), (16, {900, 50, 3}), (20, {900, 50, 3, 1})):
+        assert set(language_model._frequent_words(counts, most).values()) == expected
+    assert language_model._frequent_words(counts.limit(0), 5) == {}
+
+
 def test_words_end_at_ascii_white_space_alone():
     every = "".join(f"{chr(code)}A" for code in range(0x3100))
     for text in ["", " \n", " a  b\t", "İÀé Z", every, *filter(None, ODD_TEXTS)]:

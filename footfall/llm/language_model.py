@@ -3,31 +3,38 @@
 from __future__ import annotations
 
 import heapq
+from array import array
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import compress, repeat
+from itertools import repeat
 from math import log10
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.llm.text_tools import (
-    PieceCache, ascii_lower, hold_caches, load_tokenizer, run_encoder, stored, texts_of, whole_text, words_of,
+    PieceCache, hold_caches, load_tokenizer, run_encoder, stored, whole_text,
 )
 
 # Subwords between window starts. A window holds twice as many: the first half is context only.
 STRIDE = 16
 DIMENSIONS = 16
-# Windows that are scored at once, which bounds the memory of a task.
-WINDOWS = 256
+# Windows that lie next to each other in a run, so that what they share is worked out once.
+RUN = 8
+# Runs that are scored at once, which bounds the memory of a task.
+SCORED_RUNS = 64
 # Windows of one step of the fit, and the least number of steps that a learner takes; few texts are
 # therefore gone over many times.
 BATCH, STEPS = 512, 500
 # Rounds after which learners that work side by side are averaged. Each round has texts of its own.
 ROUNDS = 8
+# Texts that are divided into words at once.
+SPLIT_TEXTS = 1024
 # Texts whose windows are mixed before a learner goes through them.
 MIXED_TEXTS = 256
 # Tree nodes nearest to the root, whose turns are worked out for all subwords at once.
@@ -54,16 +61,29 @@ class SubwordTree:
     first: np.ndarray
     depth: np.ndarray
     odds: np.ndarray  # each node's log odds of turn 1, by the subwords' counts
-    upper: np.ndarray  # each subword's turns (0: not passed) at the last nodes, which are nearest to the root
+    branch: np.ndarray  # which row of ``upper`` leads towards each subword
+    upper: np.ndarray  # turns (0: not passed) at the last nodes, which are nearest to the root
     lower: np.ndarray  # how many other nodes lead to each subword; its path begins with them
 
-    def path(self, subwords: np.ndarray, lower: bool = False) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    def path(self, subwords: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """Nodes and turns of all ``subwords`` end to end, then each one's depth and start."""
-        depth = (self.lower if lower else self.depth)[subwords]
+        depth = self.depth[subwords]
         ends = np.cumsum(depth)
         at = np.arange(ends[-1]) + np.repeat(self.first[subwords] - ends + depth, depth)
         return np.take(self.nodes, at), np.take(self.turns, at), depth, ends - depth
 
+    def lower_levels(self, subwords: np.ndarray) -> tuple[np.ndarray, list[tuple[np.ndarray, np.ndarray]]]:
+        """An order of ``subwords`` by their lower nodes, most first, and the nodes and turns of each level.
+
+        A level holds one node of every subword that has so many, which are the first in that order.
+        """
+        lower = np.take(self.lower, subwords)
+        order = np.argsort(-lower.astype(np.int8), kind="stable")
+        reaching = len(lower) - np.cumsum(np.bincount(lower))[:-1]
+        at = np.take(self.first, np.take(subwords, order))
+        levels = [at[:count] + level for level, count in enumerate(reaching)]
+        return order, [(np.take(self.nodes, level), np.take(self.turns, level)) for level in levels]
+
 
 def subword_tree(counts: np.ndarray) -> SubwordTree:
     """The Huffman tree of these counts; subwords without any still have a place."""
@@ -97,9 +117,10 @@ def subword_tree(counts: np.ndarray) -> SubwordTree:
     upper = np.zeros((size, near), np.int8)
     above = nodes >= size - 1 - near
     upper[owners[above], nodes[above] - (size - 1 - near)] = turns[above]
+    ways, branch = np.unique(upper, axis=0, return_inverse=True)
     return SubwordTree(
-        nodes[order], turns[order], np.cumsum(depth) - depth, depth,
-        np.log(share / (mass[size:] - share)).astype(np.float32), upper, depth - np.count_nonzero(upper, axis=1),
+        nodes[order], turns[order], np.cumsum(depth) - depth, depth, np.log(share / (mass[size:] - share)).astype(np.float32),
+        branch.ravel(), ways.astype(np.float32), depth - np.count_nonzero(upper, axis=1),
     )
 
 
@@ -123,99 +144,126 @@ class AttentionModel:
         Every text closes with the end symbol, which therefore also stands before
         the first subword of the next.
         """
-        before, targets, filled = self._blocks(subwords, sizes)
+        before, targets = self._runs(subwords, sizes)
         found = []
-        for first in range(0, len(filled), WINDOWS):
-            part = filled[first : first + WINDOWS]
-            hidden = self._attend(np.concatenate([before[part - 1], before[part]], axis=1))[0]
-            real = targets[part] != self.padding
-            found.append(self._surprise(hidden[real], targets[part][real]))
+        for first in range(0, len(targets), SCORED_RUNS):
+            part = targets[first : first + SCORED_RUNS].ravel()
+            real = np.flatnonzero(part != self.padding)
+            hidden = self._attend(before[first : first + SCORED_RUNS])[0].reshape(-1, DIMENSIONS)
+            found.append(self._surprise(np.take(hidden, real, axis=0), np.take(part, real)))
         return -np.concatenate(found) / np.float32(np.log(10))
 
-    def _blocks(self, subwords: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The subwords before each place and those at it, in rows of ``STRIDE``, and which rows hold text."""
+    def _runs(self, subwords: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Runs of ``RUN`` windows: the subwords before each place, from one stride earlier on, and those at it."""
         blocks = -(-sizes // STRIDE) + 1
         # Each text starts on a block of its own, behind one of padding.
         shift = STRIDE * (np.cumsum(blocks) - blocks + 1) - (np.cumsum(sizes) - sizes)
         place = np.arange(len(subwords)) + np.repeat(shift, sizes)
-        before, targets = np.full((2, blocks.sum() * STRIDE), self.padding, dtype=np.int32)
+        length = RUN * STRIDE
+        before, targets = np.full((2, -(-(blocks.sum() - 1) // RUN) * length + STRIDE), self.padding, dtype=np.int32)
         before[place], targets[place] = np.roll(subwords, 1), subwords
-        before, targets = before.reshape(-1, STRIDE), targets.reshape(-1, STRIDE)
-        return before, targets, np.flatnonzero(targets[:, 0] != self.padding)
+        return sliding_window_view(before, length + STRIDE)[::length], targets[STRIDE:].reshape(-1, length)
 
     def _surprise(self, hidden: np.ndarray, subwords: np.ndarray) -> np.ndarray:
         """-ln P(subword) for each row of ``hidden``."""
         turns, logits = self._upper_turns(hidden, subwords)
-        found = np.einsum("ij,ij->i", _softplus(-turns * logits), np.abs(turns))
-        deep = np.flatnonzero(self.tree.lower[subwords])
-        if len(deep):
-            nodes, turns, depth, starts = self.tree.path(subwords[deep], lower=True)
-            logits = self._logits(np.repeat(hidden[deep], depth, axis=0), nodes)
-            found[deep] += np.add.reduceat(_softplus(-turns * logits), starts)
+        logits *= -turns
+        found = np.einsum("ij,ij->i", _softplus(logits), np.abs(turns, out=turns))
+        order, levels = self.tree.lower_levels(subwords)
+        if levels:
+            hidden = np.take(hidden, order[: len(levels[0][0])], axis=0)
+            deep = np.zeros(len(hidden), hidden.dtype)
+            for nodes, turns in levels:
+                deep[: len(nodes)] += _softplus(-turns * self._logits(hidden[: len(nodes)], nodes))
+            found[order[: len(deep)]] += deep
         return found
 
     def _upper_turns(self, hidden: np.ndarray, subwords: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         p, near = self.parameters, self.tree.upper.shape[1]
-        turns = np.take(self.tree.upper, subwords, axis=0).astype(hidden.dtype)
-        return turns, hidden @ p["node"][-near:].T + p["odds"][-near:]
+        logits = hidden @ p["node"][-near:].T
+        logits += p["odds"][-near:]
+        return np.take(self.tree.upper, np.take(self.tree.branch, subwords), axis=0), logits
 
     def _logits(self, hidden: np.ndarray, nodes: np.ndarray) -> np.ndarray:
         p = self.parameters
         return np.einsum("ij,ij->i", hidden, np.take(p["node"], nodes, axis=0)) + np.take(p["odds"], nodes)
 
-    def _attend(self, windows: np.ndarray) -> tuple[np.ndarray, ...]:
-        """What the model makes of the second half of each window, and the steps to it."""
+    def _attend(self, runs: np.ndarray) -> tuple[np.ndarray, ...]:
+        """What the model makes of each run behind its first stride, and the steps to it.
+
+        A place sees those before it in its own stride and the whole stride before.
+        """
         p = self.parameters
-        x = np.take(p["embed"], windows, axis=0)
-        query, key, value = x[:, STRIDE:] @ p["query"], x @ p["key"], x @ p["value"]
-        scores = query @ key.transpose(0, 2, 1)
-        scores += np.where(_DISTANCE >= 0, p["near"][np.maximum(_DISTANCE, 0)], np.float32(-1e9))
-        if (windows[:, 0] == self.padding).any():
-            scores += np.where(windows == self.padding, np.float32(-1e9), np.float32(0))[:, None]
-        weights = np.exp(np.minimum(scores, np.float32(60), out=scores), out=scores)
-        weights /= weights @ np.ones((2 * STRIDE, 1), np.float32)
-        return x[:, STRIDE:] + weights @ value, x, query, key, value, weights
-
-    def _gradients(self, windows: np.ndarray, targets: np.ndarray) -> dict[str, tuple]:
+        x = np.take(p["embed"], runs, axis=0)
+        query, key, value = ((x.reshape(-1, DIMENSIONS) @ p[name]).reshape(x.shape) for name in ("query", "key", "value"))
+        weights = _strides(query)[:, 1:] @ _pairs(key, turned=True)
+        weights += np.where(_DISTANCE >= 0, p["near"][np.maximum(_DISTANCE, 0)], np.float32(-1e9))
+        np.exp(np.minimum(weights, np.float32(60), out=weights), out=weights)
+        # A text starts behind a whole stride of padding.
+        weights[(*np.nonzero(runs[:, :-STRIDE:STRIDE] == self.padding), slice(None), slice(STRIDE))] = 0
+        weights /= (weights.reshape(-1, 2 * STRIDE) @ np.ones(2 * STRIDE, weights.dtype)).reshape(*weights.shape[:3], 1)
+        seen = weights @ _pairs(value)
+        return _strides(x)[:, 1:] + seen, x, query, key, value, weights, seen
+
+    def _gradients(self, runs: np.ndarray, targets: np.ndarray) -> dict[str, tuple]:
         """Each parameter's rows in use and their gradients."""
         p = self.parameters
-        hidden, x, query, key, value, weights = self._attend(windows)
-        real = np.flatnonzero(targets.ravel() != self.padding)
-        to_hidden = np.zeros_like(hidden)
-        to_hidden.reshape(-1, DIMENSIONS)[real], to_nodes = self._turn_gradients(
-            hidden.reshape(-1, DIMENSIONS)[real], targets.ravel()[real]
-        )
-
-        def outer(a: np.ndarray, b: np.ndarray) -> tuple:
-            return slice(None), a.reshape(-1, a.shape[-1]).T @ b.reshape(-1, b.shape[-1])
-
-        to_value = weights.transpose(0, 2, 1) @ to_hidden
-        to_weights = to_hidden @ value.transpose(0, 2, 1)
-        to_scores = weights * (to_weights - (to_weights * weights).sum(axis=2, keepdims=True))
-        to_query, to_key = to_scores @ key, to_scores.transpose(0, 2, 1) @ query
-        to_x = to_value @ p["value"].T + to_key @ p["key"].T
-        to_x[:, STRIDE:] += to_hidden + to_query @ p["query"].T
-        near = np.bincount(np.maximum(_DISTANCE, 0).ravel(), to_scores.sum(axis=0).ravel(), 2 * STRIDE)
-        return {
-            "embed": _sum_rows(windows.ravel(), to_x.reshape(-1, DIMENSIONS)), "query": outer(x[:, STRIDE:], to_query),
-            "key": outer(x, to_key), "value": outer(x, to_value), "near": (slice(None), near),
-            **to_nodes,
-        }
+        hidden, x, query, key, value, weights, seen = self._attend(runs)
+        targets = targets.ravel()
+        real = targets != self.padding
+        places = np.flatnonzero(real)
+        found, to_nodes = self._turn_gradients(np.take(hidden.reshape(-1, DIMENSIONS), places, axis=0), np.take(targets, places))
+        # Places without a subword take the row of zeros at the end.
+        found = np.vstack([found, np.zeros((1, DIMENSIONS), found.dtype)])
+        to_hidden = np.take(found, np.where(real, np.cumsum(real) - 1, len(places)), axis=0).reshape(hidden.shape)
+
+        to_scores = to_hidden @ _pairs(value, turned=True)
+        to_scores -= np.einsum("nwij,nwij->nwi", to_hidden, seen)[..., None]
+        to_scores *= weights
+        to_query = np.zeros_like(x)
+        _strides(to_query)[:, 1:] = to_scores @ _pairs(key)
+        to_key = _unpaired(to_scores.swapaxes(2, 3) @ _strides(query)[:, 1:])
+        to_value = _unpaired(weights.swapaxes(2, 3) @ to_hidden)
+        to_x, flat, gradients = np.zeros_like(x), x.reshape(-1, DIMENSIONS), {}
+        _strides(to_x)[:, 1:] = to_hidden
+        to_x = to_x.reshape(flat.shape)
+        for name, change in (("query", to_query), ("key", to_key), ("value", to_value)):
+            change = change.reshape(flat.shape)
+            to_x += change @ p[name].T
+            gradients[name] = slice(None), flat.T @ change
+        flat = to_scores.reshape(-1, _DISTANCE.size)
+        near = np.bincount(np.maximum(_DISTANCE, 0).ravel(), np.ones(len(flat), flat.dtype) @ flat, 2 * STRIDE)
+        return {"embed": _sum_rows(runs.ravel(), to_x.T), "near": (slice(None), near), **gradients, **to_nodes}
 
     def _turn_gradients(self, hidden: np.ndarray, subwords: np.ndarray) -> tuple[np.ndarray, dict[str, tuple]]:
         """Gradients of the mean surprise, for ``hidden`` and for the nodes in use."""
         p, near = self.parameters, self.tree.upper.shape[1]
-        turns, logits = self._upper_turns(hidden, subwords)
-        error = -turns / (1 + np.exp(np.minimum(turns * logits, 80))) / len(subwords)
+        error = _turn_errors(*self._upper_turns(hidden, subwords), len(subwords))
         to_hidden = error @ p["node"][-near:]
-        used, to_node, to_odds = np.arange(len(p["node"]) - near, len(p["node"])), error.T @ hidden, error.sum(axis=0)
-        deep = np.flatnonzero(self.tree.lower[subwords])
-        if len(deep):
-            nodes, turns, depth, starts = self.tree.path(subwords[deep], lower=True)
-            repeated = np.repeat(hidden[deep], depth, axis=0)
-            error = -turns / (1 + np.exp(np.minimum(turns * self._logits(repeated, nodes), 80))) / len(subwords)
-            to_hidden[deep] += np.add.reduceat(np.take(p["node"], nodes, axis=0) * error[:, None], starts)
-            rows, sums = _sum_rows(nodes, np.column_stack([repeated * error[:, None], error]))
+        used, to_node = np.arange(len(p["node"]) - near, len(p["node"])), error.T @ hidden
+        to_odds = np.ones(len(error), error.dtype) @ error
+        order, levels = self.tree.lower_levels(subwords)
+        if levels:
+            hidden = np.take(hidden, order, axis=0)
+            columns = np.vstack([hidden.T, np.ones(len(hidden), hidden.dtype)])
+            deep = np.zeros_like(hidden)
+            nodes = np.concatenate([nodes for nodes, _ in levels])
+            parts = np.empty((DIMENSIONS + 1, len(nodes)), hidden.dtype)
+            first = 0
+            for level, turns in levels:
+                count = len(level)
+                rows = np.take(p["node"], level, axis=0)
+                logits = np.einsum("ij,ij->i", hidden[:count], rows)
+                logits += np.take(p["odds"], level)
+                error = _turn_errors(turns, logits, len(subwords))
+                np.multiply(columns[:, :count], error, out=parts[:, first : first + count])
+                rows *= error[:, None]
+                deep[:count] += rows
+                first += count
+            place = np.empty_like(order)
+            place[order] = np.arange(len(order))
+            to_hidden += np.take(deep, place, axis=0)
+            rows, sums = _sum_rows(nodes, parts)
             used, to_node, to_odds = np.append(rows, used), np.vstack([sums[:, :-1], to_node]), np.append(sums[:, -1], to_odds)
         return to_hidden, {"node": (used, to_node), "odds": (used, to_odds)}
 
@@ -240,33 +288,65 @@ class AttentionModel:
         step = learnt = 0
         for subwords, sizes in groups:
             learnt += len(subwords)
-            before, targets, filled = self._blocks(subwords, sizes)
-            for part in np.array_split(random.permutation(filled), -(-len(filled) // BATCH)):
+            before, targets = self._runs(subwords, sizes)
+            for part in np.array_split(random.permutation(len(targets)), -(-len(targets) * RUN // BATCH)):
                 rate = 0.02 * (1 - begin - (end - begin) * min(step / steps, 1)) + 0.0005
                 step += 1
-                windows = np.concatenate([before[part - 1], before[part]], axis=1)
-                for name, (rows, gradient) in self._gradients(windows, targets[part]).items():
-                    first, second = moments[name]
-                    first[rows] += 0.1 * (gradient - first[rows])
-                    second[rows] += 0.01 * (gradient * gradient - second[rows])
+                for name, (rows, gradient) in self._gradients(before[part], targets[part]).items():
+                    first, second = (moment[rows] for moment in moments[name])
+                    first += 0.1 * (gradient - first)
+                    second += 0.01 * (gradient * gradient - second)
+                    moments[name][0][rows], moments[name][1][rows] = first, second
                     self.parameters[name][rows] -= (
-                        rate * (first[rows] / (1 - 0.9**step)) / (np.sqrt(second[rows] / (1 - 0.99**step)) + 1e-8)
+                        rate * (first / (1 - 0.9**step)) / (np.sqrt(second / (1 - 0.99**step)) + np.float32(1e-8))
                     )
         return learnt
 
 
 def _softplus(values: np.ndarray) -> np.ndarray:
-    return np.log(1 + np.exp(np.minimum(values, np.float32(80))))
+    """ln(1 + e^values), worked out in place."""
+    np.exp(np.minimum(values, np.float32(80), out=values), out=values)
+    values += 1
+    return np.log(values, out=values)
+
+
+def _turn_errors(turns: np.ndarray, logits: np.ndarray, count: int) -> np.ndarray:
+    """The gradient of the mean surprise of ``count`` subwords by these ``logits``, which are overwritten."""
+    logits *= turns
+    np.exp(np.minimum(logits, np.float32(80), out=logits), out=logits)
+    logits += 1
+    logits *= -count
+    return np.divide(turns, logits, out=logits)
+
+
+def _strides(values: np.ndarray) -> np.ndarray:
+    """Runs of vectors, divided into strides."""
+    return values.reshape(len(values), -1, STRIDE, DIMENSIONS)
 
 
-def _sum_rows(rows: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct ``rows`` and the sums of their ``values``."""
+def _pairs(values: np.ndarray, turned: bool = False) -> np.ndarray:
+    """Each stride of the runs with the one before; with ``turned``, a column for each place."""
+    if turned:
+        return sliding_window_view(np.ascontiguousarray(values.swapaxes(1, 2)), 2 * STRIDE, axis=2)[:, :, ::STRIDE].swapaxes(1, 2)
+    return sliding_window_view(values, 2 * STRIDE, axis=1)[:, ::STRIDE].swapaxes(2, 3)
+
+
+def _unpaired(pairs: np.ndarray) -> np.ndarray:
+    """The sums over both pairs that hold a place, for each place of the runs."""
+    pairs = pairs.reshape(*pairs.shape[:2], 2, -1)
+    sums = np.zeros((len(pairs), pairs.shape[1] + 1, pairs.shape[3]), pairs.dtype)
+    sums[:, 1:] = pairs[:, :, 1]
+    sums[:, :-1] += pairs[:, :, 0]
+    return sums
+
+
+def _sum_rows(rows: np.ndarray, columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct ``rows`` and the sums of their values, which ``columns`` holds one column after another."""
     used = np.flatnonzero(np.bincount(rows))
-    width = values.shape[1]
     position = np.zeros(used[-1] + 1, np.int64)
-    position[used] = np.arange(len(used)) * width
-    sums = np.bincount((position[rows][:, None] + np.arange(width)).ravel(), values.ravel(), len(used) * width)
-    return used, sums.reshape(-1, width).astype(values.dtype)
+    position[used] = np.arange(len(used))
+    position = np.take(position, rows)
+    return used, np.array([np.bincount(position, column, len(used)) for column in columns], columns.dtype).T
 
 
 def new_model(counts: np.ndarray, seed: int = 3) -> AttentionModel:
@@ -299,14 +379,57 @@ def _word_encoder(path: str):
 def _subword_cache(path: str) -> PieceCache:
     """Each word's subwords as the bytes of 32-bit numbers, which join quickly."""
     encode = _word_encoder(path)
-    return PieceCache(lambda word, _: np.array(encode(word), np.int32).tobytes(), limit=600_000)
+    return PieceCache(lambda word, _: array("i", encode(word)).tobytes(), limit=600_000)
 
 
 _CACHES: dict[str, PieceCache] = {}
 
 
-def _subwords(words: list[str], end: int, cache: PieceCache) -> np.ndarray:
-    return np.frombuffer(b"".join(map(cache.__getitem__, words)) + np.int32(end).tobytes(), np.int32)
+def _lower_words(batch: pa.RecordBatch) -> Iterator[tuple[pa.RecordBatch, pa.Array, np.ndarray]]:
+    """A few rows at a time with the lower-case words of their texts end to end and each text's number of words."""
+    for first in range(0, batch.num_rows, SPLIT_TEXTS):
+        part = batch.slice(first, SPLIT_TEXTS)
+        split = pc.ascii_split_whitespace(pc.ascii_lower(pc.fill_null(part.column("text"), "")))
+        words, counts = split.flatten(), pc.list_value_length(split).to_numpy()
+        # White space at either end of a text leaves an empty string there.
+        filled = pc.greater(pc.binary_length(words), 0)
+        texts = np.repeat(np.arange(len(counts)), counts)[filled.to_numpy(zero_copy_only=False)]
+        yield part, words.filter(filled), np.bincount(texts, minlength=len(counts))
+
+
+def _code_words(
+    words: pa.Array, counts: np.ndarray, end: int, cache: PieceCache, known: dict[str, int]
+) -> tuple[pa.Array, np.ndarray, np.ndarray, pa.Array]:
+    """Subwords of each text, how many of its words are ``known``, the sum of their log10(n + 1), and its other words.
+
+    ``counts`` says how many of the ``words`` each text has. Every distinct word is looked up once.
+    """
+    encoded = words.dictionary_encode()
+    distinct = encoded.dictionary.to_numpy(zero_copy_only=False).tolist()
+    pieces = [*map(cache.__getitem__, distinct), np.int32(end).tobytes()]
+    times = np.fromiter(map(known.get, distinct, repeat(0)), np.int64, len(distinct))
+    codes, closing = encoded.indices.to_numpy(), np.cumsum(counts)
+    texts = np.repeat(np.arange(len(counts)), counts)
+
+    # The end symbol follows the last word of each text.
+    coded = np.insert(codes.astype(np.int64), closing, len(distinct))
+    sizes = np.fromiter(map(len, pieces), np.int64, len(pieces)) // 4
+    lengths = sizes[coded]
+    ends = np.cumsum(lengths)
+    at = np.arange(ends[-1]) + np.repeat((np.cumsum(sizes) - sizes)[coded] - ends + lengths, lengths)
+    subwords = np.take(np.frombuffer(b"".join(pieces), np.int32), at)
+    offsets = np.append(0, 4 * ends[closing + np.arange(len(counts))]).astype(np.int32)
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(subwords)]
+
+    rare = times[codes] == 0
+    pairs, repeats = np.unique(texts[rare] * (len(distinct) + 1) + codes[rare], return_counts=True)
+    owners, others = np.divmod(pairs, len(distinct) + 1)
+    starts = np.searchsorted(owners, np.arange(len(counts) + 1)).astype(np.int32)
+    return (
+        pa.Array.from_buffers(pa.binary(), len(counts), buffers), np.bincount(texts[~rare], minlength=len(counts)),
+        np.bincount(texts, np.log10(times + 1.0)[codes], len(counts)),
+        pa.MapArray.from_arrays(starts, encoded.dictionary.take(pa.array(others)), pa.array(repeats, pa.int64())),
+    )
 
 
 def _word_counts(texts: DataFrame) -> DataFrame:
@@ -323,8 +446,10 @@ def _word_counts(texts: DataFrame) -> DataFrame:
             return out
 
         for batch in batches:
-            for text in texts_of(batch):
-                held.update(words_of(ascii_lower(text)))
+            for _, words, _ in _lower_words(batch):
+                found = words.value_counts()
+                for word, n in zip(found.field("values").to_numpy(zero_copy_only=False), found.field("counts").to_numpy().tolist()):
+                    held[word] += n
                 if len(held) > HELD_WORDS:
                     yield emit()
         yield emit()
@@ -467,21 +592,13 @@ def score_documents(docs: DataFrame, held_out: Column, tokenizer_path: str) -> D
         cache = _CACHES.setdefault(tokenizer_path, _subword_cache(tokenizer_path))
         hold_caches(cache)
         for batch in batches:
-            for first in range(0, batch.num_rows, 32):
-                part = batch.slice(first, 32)
-                found = [words_of(ascii_lower(text)) for text in texts_of(part)]
-                coded = [_subwords(words, end, cache) for words in found]
+            for part, words, counts in _lower_words(batch):
+                subwords, n_known, word_logs, rare = _code_words(words, counts, end, cache, known)
                 cache.trim()
-                times = [np.fromiter(map(known.get, words, repeat(0)), np.int64, len(words)) for words in found]
                 yield pa.RecordBatch.from_pydict({
                     "row": part.column("row"), "doc_id": part.column("doc_id"), "held_out": part.column("held_out"),
-                    "n_tokens": pa.array([len(words) + 1 for words in found], pa.int64()),
-                    "n_known": pa.array([np.count_nonzero(n) for n in times], pa.int64()),
-                    "word_logs": pa.array([np.log10(n + 1.0).sum() for n in times], pa.float64()),
-                    "subwords": pa.array([text.tobytes() for text in coded], pa.binary()),
-                    "rare": pa.array(
-                        [list(Counter(compress(words, n == 0)).items()) for words, n in zip(found, times)], pa.map_(pa.string(), pa.int64())
-                    ),
+                    "n_tokens": pa.array(counts + 1, pa.int64()), "n_known": pa.array(n_known, pa.int64()),
+                    "word_logs": pa.array(word_logs, pa.float64()), "subwords": subwords, "rare": rare,
                 })
 
     coded = stored(

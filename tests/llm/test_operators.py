@@ -11,6 +11,7 @@ from collections import Counter
 from itertools import islice, product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -287,6 +288,30 @@ def test_windows_scored_together_match_a_plain_loop():
     assert got == pytest.approx(expected, abs=1e-4)
 
 
+def test_overlapping_windows_share_their_work(monkeypatch):
+    """Fitting and scoring work out few places twice, although each window holds the stride before it."""
+    model, worked_out, attend = small_model(), [], language_model.AttentionModel._attend
+    monkeypatch.setattr(language_model.AttentionModel, "_attend", lambda self, runs: worked_out.append(runs.size) or attend(self, runs))
+    text = np.append(np.random.default_rng(3).integers(0, 8, 9_999), 8).astype(np.int32)
+    model.log_probabilities(text, np.array([len(text)]))
+    model.fit([(text, np.array([len(text)]))], 1)
+    assert sum(worked_out) < 1.2 * 2 * len(text)
+
+
+def test_words_are_coded_alike_together_and_alone():
+    texts = ["", " a  b\t", "B\x1c É x b a b", None, "\n", "x\x0bA", *ODD_TEXTS]
+    cache, end = language_model._subword_cache(tokenizer_file("word_bpe_49k.json")), 7
+    (_, words, counts), = language_model._lower_words(pa.record_batch({"text": pa.array(texts, pa.string())}))
+    subwords, n_known, logs, rare = language_model._code_words(words, counts, end, cache, {"a": 3, "x": 9})
+    for i, text in enumerate(texts):
+        expected = words_of(ascii_lower(text or ""))
+        assert counts[i] == len(expected)
+        assert subwords[i].as_py() == b"".join(cache[word] for word in expected) + np.int32(end).tobytes()
+        assert n_known[i] == expected.count("a") + expected.count("x")
+        assert logs[i] == pytest.approx(expected.count("a") * math.log10(4) + expected.count("x"))
+        assert dict(rare[i].as_py()) == Counter(word for word in expected if word not in ("a", "x"))
+
+
 def test_gradients_match_small_changes():
     model = small_model()
     random = np.random.default_rng(2)
